@@ -20,6 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+Schema = StructType | str
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -98,7 +100,7 @@ class TableStore:
         writer.save(path)
         return path
 
-    def read(self, name: str, fmt: str = "parquet", schema: StructType | None = None, **options) -> DataFrame:
+    def read(self, name: str, fmt: str = "parquet", schema: Schema | None = None, **options) -> DataFrame:
         """Read the newest committed version of ``name``."""
         path = self.current_path(name)
         if path is None:
@@ -109,7 +111,7 @@ class TableStore:
         return reader.load(path)
 
     def write_and_read(self, name: str, df: DataFrame, fmt: str = "parquet",
-                       partition_by: list[str] | None = None, schema: StructType | None = None,
+                       partition_by: list[str] | None = None, schema: Schema | None = None,
                        **options) -> DataFrame:
         """Publish ``df`` and return the committed table read back with ``df``'s schema."""
         path = self.publish(name, df, fmt=fmt, partition_by=partition_by, **options)
