@@ -61,14 +61,17 @@ def yes_flag(c: Column | str) -> Column:
     return F.when(F.trim(_col(c)) == F.lit(YES), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+# Classes of raw numeric text, as returned by ``number_class``.
+CLASS_NULL, CLASS_EMPTY, CLASS_NUMBER, CLASS_FRACTION, CLASS_OTHER = 0, 1, 2, 3, 4
+
+
 def number_class(c: Column | str) -> Column:
-    """Classify raw numeric text: 'null', 'empty', 'fraction', 'number' or 'other'."""
+    """Classify raw numeric text: NULL, empty, whole number, fractional number or other."""
     raw = _col(c)
     t = F.trim(raw)
     return (
-        F.when(raw.isNull(), F.lit("null"))
-        .when(t == F.lit(""), F.lit("empty"))
-        .when(t.rlike(NUMBER_PATTERN) & t.contains("."), F.lit("fraction"))
-        .when(t.rlike(NUMBER_PATTERN), F.lit("number"))
-        .otherwise(F.lit("other"))
+        F.when(raw.isNull(), F.lit(CLASS_NULL))
+        .when(t == F.lit(""), F.lit(CLASS_EMPTY))
+        .when(t.rlike(NUMBER_PATTERN), F.when(t.contains("."), F.lit(CLASS_FRACTION)).otherwise(F.lit(CLASS_NUMBER)))
+        .otherwise(F.lit(CLASS_OTHER))
     )

@@ -53,8 +53,8 @@ def classifier(name: str, label: str):
     raise ValueError(name)
 
 
-def pipeline(task: str, estimator) -> Pipeline:
-    """Indexers (unseen or missing values get one extra index), assembler, scaler, estimator."""
+def feature_stages(task: str) -> list:
+    """Indexers (unseen or missing values get one extra index), assembler and scaler."""
     cats = CATEGORICAL[task]
     indexer = StringIndexer(
         inputCols=cats, outputCols=[f"{c}_index" for c in cats],
@@ -62,7 +62,12 @@ def pipeline(task: str, estimator) -> Pipeline:
     )
     assembler = VectorAssembler(inputCols=feature_columns(task), outputCol="raw_features", handleInvalid="skip")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    return Pipeline(stages=[indexer, assembler, scaler, estimator])
+    return [indexer, assembler, scaler]
+
+
+def pipeline(task: str, estimator) -> Pipeline:
+    """The feature stages followed by ``estimator``."""
+    return Pipeline(stages=[*feature_stages(task), estimator])
 
 
 def prepare(df: DataFrame, task: str) -> DataFrame:
@@ -98,16 +103,34 @@ def accuracy(predictions: DataFrame, label: str) -> float:
 
 
 def fit_and_evaluate(train: DataFrame, test: DataFrame, task: str, label: str, kind: str) -> list[Candidate]:
-    """Fit every candidate on ``train`` and score it on ``test``, in candidate order."""
+    """Fit every candidate on ``train`` and score it on ``test``; results in candidate order.
+
+    The candidates are independent, so their Spark jobs are submitted from
+    parallel threads and share the executors instead of running one by one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import StorageLevel
+
     names = REGRESSORS if kind == "regression" else CLASSIFIERS
-    out = []
-    for name in names:
+    # The feature stages are the same for every candidate: fit them once on
+    # the training rows and share the transformed vectors.
+    prepared = Pipeline(stages=feature_stages(task)).fit(train)
+    train_x = prepared.transform(train).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+    test_x = prepared.transform(test).select("features", label)
+
+    def run(name: str) -> Candidate:
         est = regressor(name, label) if kind == "regression" else classifier(name, label)
-        model = pipeline(task, est).fit(train)
-        predictions = model.transform(test)
+        fitted = est.fit(train_x)
+        predictions = fitted.transform(test_x)
         metric = rmse(predictions, label) if kind == "regression" else accuracy(predictions, label)
-        out.append(Candidate(name, model, metric))
-    return out
+        return Candidate(name, PipelineModel(stages=[*prepared.stages, fitted]), metric)
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            return list(pool.map(run, names))
+    finally:
+        train_x.unpersist()
 
 
 def best_index(candidates: list[Candidate], kind: str) -> int:

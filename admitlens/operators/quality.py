@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitlens import schemas
-from admitlens.functions.parsing import number_class, parse_int
+from admitlens.functions.parsing import (
+    CLASS_EMPTY,
+    CLASS_FRACTION,
+    CLASS_NULL,
+    CLASS_NUMBER,
+    CLASS_OTHER,
+    number_class,
+    parse_int,
+)
 
 # Numeric text columns of the raw score rows, in report order.
 AUDITED_COLUMNS = [
@@ -88,17 +96,19 @@ def check_constraints(schools: DataFrame, scores: DataFrame, majors: DataFrame)
 
 def score_value_audit(score_rows: DataFrame) -> DataFrame:
     """Per numeric text column: NULL, empty, number, fractional-number and other counts."""
+    # Classify each value once, then count the classes in one aggregation.
+    classes = score_rows.select(*[number_class(c).alias(c) for c in AUDITED_COLUMNS])
     aggs = []
     for c in AUDITED_COLUMNS:
-        cls = number_class(c)
+        cls = F.col(c)
         aggs += [
-            F.count_if(cls == "null").alias(f"{c}__nulls"),
-            F.count_if(cls == "empty").alias(f"{c}__empties"),
-            F.count_if(cls.isin("number", "fraction")).alias(f"{c}__numbers"),
-            F.count_if(cls == "fraction").alias(f"{c}__with_fraction"),
-            F.count_if(cls == "other").alias(f"{c}__others"),
+            F.count_if(cls == CLASS_NULL).alias(f"{c}__nulls"),
+            F.count_if(cls == CLASS_EMPTY).alias(f"{c}__empties"),
+            F.count_if(cls.isin(CLASS_NUMBER, CLASS_FRACTION)).alias(f"{c}__numbers"),
+            F.count_if(cls == CLASS_FRACTION).alias(f"{c}__with_fraction"),
+            F.count_if(cls == CLASS_OTHER).alias(f"{c}__others"),
         ]
-    one_row = score_rows.agg(*aggs)
+    one_row = classes.agg(*aggs)
     parts = ", ".join(
         f"'{c}', `{c}__nulls`, `{c}__empties`, `{c}__numbers`, `{c}__with_fraction`, `{c}__others`"
         for c in AUDITED_COLUMNS

@@ -14,14 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from admitlens.operators import cleaning, views
 from admitlens.operators.joins import bounded_broadcast
 from admitlens.sources import snapshots, tables
+from admitlens.sources.store import TableStore, fingerprint, workspace_dir
 
 
 class Sources:
-    """Landed tables of ``data_dir`` and the clean tables derived from them."""
+    """Landed tables of ``data_dir`` and the clean tables derived from them.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    The clean school and score tables are materialised once per set of input
+    files: the first job that needs them cleans the newest snapshots and
+    publishes the result under the workspace, keyed by a fingerprint of the
+    raw files; later jobs read the committed Parquet instead of re-parsing the
+    raw text.  Any change to the raw files changes the key.  Pass
+    ``materialize=False`` to always clean from the raw rows.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.materialize = materialize
+
+    def _materialized(self, name: str, inputs: list[str], build) -> DataFrame:
+        if not self.materialize:
+            return build()
+        key = fingerprint(self.spark, [tables.table_path(self.data_dir, t) for t in inputs])
+        store = TableStore(self.spark, f"{workspace_dir(self.spark)}/materialized/{key}")
+        if store.current_path(name) is None:
+            store.publish(name, build())
+        return store.read(name)
 
     def raw(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -71,7 +90,9 @@ class Sources:
     # Clean tables -----------------------------------------------------------
     @cached_property
     def schools(self) -> DataFrame:
-        return cleaning.clean_schools(self.latest_school_rows)
+        return self._materialized(
+            "schools", [tables.SCHOOL_ROWS], lambda: cleaning.clean_schools(self.latest_school_rows)
+        )
 
     @cached_property
     def schools_dim(self) -> DataFrame:
@@ -80,7 +101,9 @@ class Sources:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return cleaning.clean_scores(self.latest_score_rows)
+        return self._materialized(
+            "scores", [tables.SCORE_ROWS], lambda: cleaning.clean_scores(self.latest_score_rows)
+        )
 
     @cached_property
     def majors(self) -> DataFrame:

@@ -93,11 +93,15 @@ def feature_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]], kind: str,
            store: ModelStore | None = None) -> DataFrame:
+    """Fit, evaluate and save the winner of every slot; the slots train concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
     store = store or model_store(spark, data_dir)
     rows_by_task = kept_rows(Sources(spark, data_dir))
     metric_name = "rmse" if kind == "regression" else "accuracy"
-    results = []
-    for task, target in slots:
+
+    def train_slot(slot: tuple[str, str]) -> list[tuple]:
+        task, target = slot
         rows = training.prepare(features.with_split(rows_by_task[task], task), task).withColumn(
             target, F.col(target).cast("double")
         )
@@ -115,11 +119,16 @@ def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]], kin
                 "raw_features": features.SCORE_LINE_FEATURES if task == features.SCORE_LINE
                 else features.ADMISSION_FEATURES,
             })
+            out = []
             for i, c in enumerate(fitted):
                 log.info("%s/%s %s %s=%.4f", task, target, c.name, metric_name, c.metric)
-                results.append((target, c.name, metric_name, c.metric, i == best, n_train, n_test))
+                out.append((target, c.name, metric_name, c.metric, i == best, n_train, n_test))
+            return out
         finally:
             rows.unpersist()
+
+    with ThreadPoolExecutor(max_workers=len(slots)) as pool:
+        results = [row for rows in pool.map(train_slot, slots) for row in rows]
     return spark.createDataFrame(results, METRICS_SCHEMA)
 
 

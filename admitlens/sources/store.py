@@ -67,6 +67,30 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths`` (name, size, modification time).
+
+    Changes whenever an input file is added, replaced or rewritten, so a table
+    derived from the inputs can be reused exactly as long as they are unchanged.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            digest.update(f"{path}:absent".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
+
+
 class TableStore:
     """Named, versioned tables under one root folder."""
 
