@@ -305,3 +305,37 @@ def top_school_trends(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
         .select("school_id", F.col("year").cast("int").alias("year"), F.lit("forecast").alias("kind"), "value")
     )
     return history.unionByName(forecast)
+
+
+def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole analysis job: popularity, trends and distributions, then train and save every model.
+
+    Each report is published to the table store; returns one row per step
+    with the table or model it produced and its row count or winning metric.
+    """
+    from admitlens.operators import distributions, rankings, trends, views
+    from admitlens.sources.store import TableStore
+
+    store = TableStore(spark)
+    src = Sources(spark, data_dir)
+    summary = views.school_scores_summary(src.scores, src.schools_dim)
+    elite = views.elite_vs_normal(src.enriched)
+    reports = {
+        "major_popularity": rankings.major_popularity(src.scores, 30),
+        "category_distribution": trends.category_distribution(src.major_scores),
+        "yearly_trend": trends.yearly_trend(summary),
+        "tier_trend_pivot": views.tier_trend_pivot(elite),
+        "province_scores": trends.scores_by(src.enriched, "province"),
+        "type_scores": trends.scores_by(src.enriched, "type"),
+        "type_box_stats": distributions.type_box_stats(src.enriched),
+        "tier_density": distributions.tier_density(src.enriched),
+    }
+    steps = []
+    for name, df in reports.items():
+        written = store.write_and_read(f"analysis_{name}", df)
+        steps.append(("report", name, float(written.count())))
+    for frame in (train_score_line_models(spark, data_dir), train_admission_models(spark, data_dir),
+                  train_total_model(spark, data_dir)):
+        for row in frame.where(F.col("is_best")).collect():
+            steps.append(("model", f"{row.target}:{row.model_name}", float(row.metric)))
+    return spark.createDataFrame(steps, "step string, output string, value double")
