@@ -94,3 +94,8 @@ def score_crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return trends.score_crawl_gaps(src.scores, src.schools)
 
+
+
+def line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each school-major minimum admission line."""
+    return trends.line_changes(Sources(spark, data_dir).admission_lines)
