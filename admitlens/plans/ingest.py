@@ -128,21 +128,22 @@ def clean_and_build_views(spark: SparkSession, data_dir: str, store: TableStore
 def parse_school_payloads(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Flatten stored school-list responses and store them as a raw school snapshot.
 
-    The snapshot is a text CSV ``school_list_<yyyyMMddHHmmss>.csv``; the result
-    is read back from it with the typed schema.
+    The snapshot is a text CSV ``school_list_<yyyyMMddHHmmss>.csv``, the
+    crawler's landing format.  CSV cannot tell an empty text from a missing
+    one, so the result is the parsed rows themselves, with that distinction.
     """
     rows = payloads.parse_school_payloads(Sources(spark, data_dir).school_payloads)
     folder = f"{_store(spark, store).root}/snapshots"
-    path = csv_io.write_school_snapshot(rows, folder)
-    return spark.read.options(**csv_io.CSV_OPTIONS).schema(rows.schema).csv(path)
+    csv_io.write_school_snapshot(rows, folder)
+    return rows
 
 
 def parse_score_payloads(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Flatten stored score responses and store them as a raw full score snapshot."""
     rows = payloads.parse_score_payloads(Sources(spark, data_dir).score_payloads)
     folder = f"{_store(spark, store).root}/snapshots"
-    path = csv_io.write_score_snapshot(rows, folder)
-    return spark.read.options(**csv_io.CSV_OPTIONS).schema(rows.schema).csv(path)
+    csv_io.write_score_snapshot(rows, folder)
+    return rows
 
 
 def school_crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
