@@ -33,8 +33,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
-
-def earliest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Keep one row per key: the one with the least ``order`` value."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

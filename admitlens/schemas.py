@@ -56,7 +56,6 @@ SCORE_ZERO_NUMBERS = [
     "politics", "english", "special_one", "special_two", "total",
     "diff_total", "diff_politics", "diff_english", "diff_special_one", "diff_special_two",
 ]
-SCORE_NUMBERS = SCORE_NULLABLE_NUMBERS + SCORE_ZERO_NUMBERS
 # Text columns trimmed with NULL turned into ''.
 SCORE_TRIMMED_TEXT = [
     "school_name", "depart_name", "code", "name",
