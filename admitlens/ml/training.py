@@ -102,35 +102,53 @@ def accuracy(predictions: DataFrame, label: str) -> float:
     return float(row.m) if row.m is not None else float("nan")
 
 
-def fit_and_evaluate(train: DataFrame, test: DataFrame, task: str, label: str, kind: str) -> list[Candidate]:
-    """Fit every candidate on ``train`` and score it on ``test``; results in candidate order.
+def kind_of(target: str) -> str:
+    """'classification' for the admitted label, else 'regression'."""
+    return "classification" if target == "admitted" else "regression"
 
-    The candidates are independent, so their Spark jobs are submitted from
-    parallel threads and share the executors instead of running one by one.
+
+def fit_task(train: DataFrame, test: DataFrame, task: str, targets: list[str]) -> dict[str, list[Candidate]]:
+    """Fit every candidate of every target of one task; results per target in candidate order.
+
+    The targets of a task share their input rows and features, so the feature
+    stages are fitted once on the training rows and the transformed vectors
+    are shared.  The (target, candidate) fits are independent, so their Spark
+    jobs are submitted from parallel threads and share the executors.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     from pyspark import StorageLevel
 
-    names = REGRESSORS if kind == "regression" else CLASSIFIERS
-    # The feature stages are the same for every candidate: fit them once on
-    # the training rows and share the transformed vectors.
     prepared = Pipeline(stages=feature_stages(task)).fit(train)
-    train_x = prepared.transform(train).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
-    test_x = prepared.transform(test).select("features", label)
-
-    def run(name: str) -> Candidate:
-        est = regressor(name, label) if kind == "regression" else classifier(name, label)
+    # Iterative fits pay a per-task cost on every pass: keep about one
+    # partition per core of the cluster (no shuffle, partitions only merge).
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    train_x = prepared.transform(train).select("features", *targets)
+    if train_x.rdd.getNumPartitions() > cores:
+        train_x = train_x.coalesce(cores)
+    train_x = train_x.persist(StorageLevel.MEMORY_AND_DISK)
+    test_x = prepared.transform(test).select("features", *targets).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(job: tuple[str, str]) -> Candidate:
+        target, name = job
+        kind = kind_of(target)
+        est = regressor(name, target) if kind == "regression" else classifier(name, target)
         fitted = est.fit(train_x)
         predictions = fitted.transform(test_x)
-        metric = rmse(predictions, label) if kind == "regression" else accuracy(predictions, label)
+        metric = rmse(predictions, target) if kind == "regression" else accuracy(predictions, target)
         return Candidate(name, PipelineModel(stages=[*prepared.stages, fitted]), metric)
 
+    jobs = [(t, n) for t in targets for n in (REGRESSORS if kind_of(t) == "regression" else CLASSIFIERS)]
     try:
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            return list(pool.map(run, names))
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            done = list(pool.map(run, jobs))
     finally:
         train_x.unpersist()
+        test_x.unpersist()
+    out: dict[str, list[Candidate]] = {t: [] for t in targets}
+    for (target, _), cand in zip(jobs, done):
+        out[target].append(cand)
+    return out
 
 
 def best_index(candidates: list[Candidate], kind: str) -> int:

@@ -91,26 +91,35 @@ def feature_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]], kind: str,
+def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]],
            store: ModelStore | None = None) -> DataFrame:
-    """Fit, evaluate and save the winner of every slot; the slots train concurrently."""
-    from concurrent.futures import ThreadPoolExecutor
+    """Fit, evaluate and save the winner of every (task, target) slot.
 
+    Slots of one task share its rows, split and fitted feature stages; all
+    candidate fits of a task run concurrently.
+    """
     store = store or model_store(spark, data_dir)
     rows_by_task = kept_rows(Sources(spark, data_dir))
-    metric_name = "rmse" if kind == "regression" else "accuracy"
-
-    def train_slot(slot: tuple[str, str]) -> list[tuple]:
-        task, target = slot
-        rows = training.prepare(features.with_split(rows_by_task[task], task), task).withColumn(
-            target, F.col(target).cast("double")
-        )
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    targets_by_task: dict[str, list[str]] = {}
+    for task, target in slots:
+        targets_by_task.setdefault(task, []).append(target)
+    results = []
+    for task, targets in targets_by_task.items():
+        rows = training.prepare(features.with_split(rows_by_task[task], task), task).withColumns(
+            {t: F.col(t).cast("double") for t in targets}
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             train = rows.where(F.col("split") == "train")
             test = rows.where(F.col("split") == "test")
-            n_train, n_test = train.count(), test.count()
-            fitted = training.fit_and_evaluate(train, test, task, target, kind)
+            split_rows = {r.split: r["count"] for r in rows.groupBy("split").count().collect()}
+            n_train, n_test = split_rows.get("train", 0), split_rows.get("test", 0)
+            fitted_by_target = training.fit_task(train, test, task, targets)
+        finally:
+            rows.unpersist()
+        for target in targets:
+            fitted = fitted_by_target[target]
+            kind = training.kind_of(target)
+            metric_name = "rmse" if kind == "regression" else "accuracy"
             best = training.best_index(fitted, kind)
             winner = fitted[best]
             store.save(task, target, winner.model, {
@@ -119,43 +128,36 @@ def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]], kin
                 "raw_features": features.SCORE_LINE_FEATURES if task == features.SCORE_LINE
                 else features.ADMISSION_FEATURES,
             })
-            out = []
             for i, c in enumerate(fitted):
                 log.info("%s/%s %s %s=%.4f", task, target, c.name, metric_name, c.metric)
-                out.append((target, c.name, metric_name, c.metric, i == best, n_train, n_test))
-            return out
-        finally:
-            rows.unpersist()
-
-    with ThreadPoolExecutor(max_workers=len(slots)) as pool:
-        results = [row for rows in pool.map(train_slot, slots) for row in rows]
+                results.append((target, c.name, metric_name, c.metric, i == best, n_train, n_test))
     return spark.createDataFrame(results, METRICS_SCHEMA)
 
 
 def train_score_line_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit linear, forest and GBT regressors per score-line target; save the lowest-RMSE winner."""
-    return _train(spark, data_dir, SCORE_LINE_SLOTS, "regression")
+    return _train(spark, data_dir, SCORE_LINE_SLOTS)
 
 
 def train_admission_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit logistic, forest and GBT classifiers of the admitted label; save the most accurate."""
-    return _train(spark, data_dir, [ADMISSION_SLOT], "classification")
+    return _train(spark, data_dir, [ADMISSION_SLOT])
 
 
 def train_total_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit regressors of the total score from subjects and school attributes; save the best."""
-    return _train(spark, data_dir, [TOTAL_SLOT], "regression")
+    return _train(spark, data_dir, [TOTAL_SLOT])
 
 
-def _ensure(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]], kind: str) -> ModelStore:
+def _ensure(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]]) -> ModelStore:
     store = model_store(spark, data_dir)
     if not all(store.exists(task, target) for task, target in slots):
-        _train(spark, data_dir, slots, kind, store)
+        _train(spark, data_dir, slots, store)
     return store
 
 
 def _score_line_models(spark: SparkSession, data_dir: str):
-    store = _ensure(spark, data_dir, SCORE_LINE_SLOTS, "regression")
+    store = _ensure(spark, data_dir, SCORE_LINE_SLOTS)
     return [store.load(task, target) for task, target in SCORE_LINE_SLOTS]
 
 
@@ -176,14 +178,14 @@ def predict_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_admission_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of reaching the school-major mean, with an advice band, per chance request."""
     src = Sources(spark, data_dir)
-    model, _ = _ensure(spark, data_dir, [ADMISSION_SLOT], "classification").load(*ADMISSION_SLOT)
+    model, _ = _ensure(spark, data_dir, [ADMISSION_SLOT]).load(*ADMISSION_SLOT)
     return scoring.score_chances(scoring.chance_features(src.chance_requests, src.schools_dim), model)
 
 
 def predict_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted total of chance requests that give all four subject scores."""
     src = Sources(spark, data_dir)
-    model, _ = _ensure(spark, data_dir, [TOTAL_SLOT], "regression").load(*TOTAL_SLOT)
+    model, _ = _ensure(spark, data_dir, [TOTAL_SLOT]).load(*TOTAL_SLOT)
     return scoring.score_totals(scoring.chance_features(src.chance_requests, src.schools_dim), model)
 
 
@@ -210,7 +212,7 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _admission_winner(spark: SparkSession, data_dir: str):
-    return _ensure(spark, data_dir, [ADMISSION_SLOT], "classification").load(*ADMISSION_SLOT)
+    return _ensure(spark, data_dir, [ADMISSION_SLOT]).load(*ADMISSION_SLOT)
 
 
 def admission_roc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,8 +336,9 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in reports.items():
         written = store.write_and_read(f"analysis_{name}", df)
         steps.append(("report", name, float(written.count())))
-    for frame in (train_score_line_models(spark, data_dir), train_admission_models(spark, data_dir),
-                  train_total_model(spark, data_dir)):
-        for row in frame.where(F.col("is_best")).collect():
-            steps.append(("model", f"{row.target}:{row.model_name}", float(row.metric)))
+    # All four model slots in one training pass: the admission and total
+    # models share their rows and fitted feature stages.
+    metrics = _train(spark, data_dir, [*SCORE_LINE_SLOTS, ADMISSION_SLOT, TOTAL_SLOT])
+    for row in metrics.where(F.col("is_best")).collect():
+        steps.append(("model", f"{row.target}:{row.model_name}", float(row.metric)))
     return spark.createDataFrame(steps, "step string, output string, value double")
