@@ -93,3 +93,27 @@ def latest_snapshot_rows(rows: DataFrame, kind: str) -> DataFrame:
     """Rows of the newest snapshot of ``kind``."""
     latest = latest_snapshot_name(rows, kind)
     return rows.join(F.broadcast(latest), "snapshot", "left_semi")
+
+
+def latest_snapshot_path(spark, folder: str, kind: str) -> str:
+    """Path of the newest snapshot of ``kind`` in ``folder`` (files or part directories).
+
+    Only names are listed (one entry per snapshot, not per row); the newest is
+    chosen by the timestamp in the name.  Raises FileNotFoundError if none matches.
+    """
+    import re
+
+    from admitlens.sources.store import _fs
+
+    fs, hpath = _fs(spark, folder)
+    pattern = re.compile(SNAPSHOT_PATTERNS[kind])
+    best = None
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            match = pattern.match(name)
+            if match and (best is None or match.group(1) > best[0]):
+                best = (match.group(1), f"{folder.rstrip('/')}/{name}")
+    if best is None:
+        raise FileNotFoundError(f"no {kind} snapshot in {folder}")
+    return best[1]

@@ -82,3 +82,32 @@ def test_score_payload_copies_count_once(spark, small_dir):
     once = payloads.parse_score_payloads(landed).count()
     assert payloads.parse_score_payloads(doubled).count() == once
     assert payloads.parse_score_payloads(landed).where(F.col("crawl_year").isNull()).count() == 0
+
+
+def test_latest_snapshot_file_skips_temp_dumps(spark, tmp_path):
+    from admitlens.sources import snapshots
+
+    for name in ["admission_scores_full_20240101000000.csv", "admission_scores_temp_90_20250101000000.csv",
+                 "admission_scores_full_20231231000000.csv", "notes.txt"]:
+        (tmp_path / name).write_text("id\n1\n", encoding="utf-8")
+    (tmp_path / "school_list_20240102000000.csv").mkdir()
+    got = snapshots.latest_snapshot_path(spark, str(tmp_path), snapshots.KIND_SCORES)
+    assert got.endswith("admission_scores_full_20240101000000.csv")
+    assert snapshots.latest_snapshot_path(spark, str(tmp_path), snapshots.KIND_SCHOOLS).endswith(
+        "school_list_20240102000000.csv")
+
+
+def test_bundle_round_trip_through_csv_export(spark, small_dir, tmp_path):
+    from admitlens.plans import ingest
+    from admitlens.sources import bundle
+
+    store = TableStore(spark, str(tmp_path / "tables"))
+    export = str(tmp_path / "export")
+    counts = dict(ingest.clean_and_build_views(spark, small_dir, store=store, export_dir=export).collect())
+    stored = bundle.from_store(store)
+    exported = bundle.from_csv_export(spark, export)
+    for name in bundle.TABLE_SCHEMAS:
+        assert getattr(stored, name).count() == counts[name]
+        assert getattr(exported, name).count() == counts[name]
+    codes = {r.code for r in exported.majors.collect()}
+    assert codes == {r.code for r in stored.majors.collect()}
