@@ -1,20 +1,25 @@
 """Continuous ingestion of landed score API responses into a current score table.
 
-Landed response files are read as a file stream.  Each micro-batch parses its
-bodies (invalid ones give no rows), keeps one winning record per trimmed id
-(latest ``fetched_at``, ties to the greater ``fetch_id``), and merges the
-winners into the state of the previous batch.  The state keeps winning raw
-records even when their total is invalid, so an older record arriving late
-can never take the place of a newer invalid one; the clean view filters them.
+Landed response files are read as a file stream.  Bodies are parsed (invalid
+ones give no rows) and a streaming aggregation keeps, per trimmed record id,
+the record of the latest ``fetched_at`` (ties to the greater ``fetch_id``) in
+Spark's state store.  The state holds one entry per id and each micro-batch
+touches only the ids it carries, so a batch costs what its rows cost, not
+what the whole table costs.  Winners are kept even when their total is
+invalid, so an older record arriving late can never take the place of a
+newer invalid one; the clean view filters them.
 
-Progress lives in the stream checkpoint and every batch writes its own
-state version, so a stop and restart neither loses nor duplicates anything
-and a replayed batch reproduces the same version.
+In update mode every micro-batch emits the ids whose winner changed; they are
+written to a change folder of that batch id (a replayed batch overwrites its
+own folder).  The current table is the latest change per id, cleaned.
+Progress and state live in the stream checkpoint, so a stop and restart
+neither loses nor duplicates anything.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from admitlens import schemas
@@ -27,39 +32,36 @@ PAYLOAD_SCHEMA = (
     "fetched_at timestamp, body string"
 )
 RECORD_COLUMNS = ["fetch_id", "fetched_at", *schemas.SCORE_COLUMN_NAMES]
+RECORD_SCHEMA = "fetch_id bigint, fetched_at timestamp, " + ", ".join(f"{n} {t}" for n, t in schemas.SCORE_COLUMNS)
 
 
-def merge_batch(state: BatchVersions, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of landed responses into a new state version."""
-    records = merge.latest_fetch_per_id(payloads.parse_score_payloads(batch)).select(*RECORD_COLUMNS)
-    previous = state.latest_before(batch_id)
-    if previous is not None:
-        records = state.read(previous).select(*RECORD_COLUMNS).unionByName(records)
-        records = merge.latest_fetch_per_id(records)
-    state.write(batch_id, records)
+def winners(records: DataFrame) -> DataFrame:
+    """Per trimmed id, the record of the latest fetch (a stateful aggregation when streaming)."""
+    keyed = records.withColumn("id", F.trim("id"))
+    best = F.max_by(F.struct(*RECORD_COLUMNS), F.struct("fetched_at", "fetch_id"))
+    return keyed.groupBy("id").agg(best.alias("w")).select(*[F.col(f"w.{c}").alias(c) for c in RECORD_COLUMNS])
 
 
-def start(spark: SparkSession, landing_dir: str, checkpoint_dir: str, state_dir: str,
+def start(spark: SparkSession, landing_dir: str, checkpoint_dir: str, changes_dir: str,
           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the ingestion stream over ``landing_dir``; returns the running query."""
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing_dir)
-    state = BatchVersions(spark, state_dir)
+    # Redelivered copies cannot change a winner, so no separate dedup state is kept.
+    records = payloads.parse_score_payloads(reader.parquet(landing_dir), dedupe=False)
+    changes = BatchVersions(spark, changes_dir)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(state, df, batch_id))
+        winners(records).writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: changes.write(batch_id, df))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current clean score records: newest state version, cleaned, total > 0."""
-    state = BatchVersions(spark, state_dir)
-    committed = state.committed()
-    if not committed:
-        return spark.createDataFrame([], schemas.CLEAN_SCORES)
-    winners = state.read(committed[-1])
-    return merge.clean_payload_records(winners).select(*schemas.SCORE_COLUMN_NAMES)
+def current_scores(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The current clean score records: the latest change per id, cleaned, total > 0."""
+    changes = BatchVersions(spark, changes_dir).read_all(RECORD_SCHEMA).drop("batch_id")
+    latest = merge.latest_fetch_per_id(changes)
+    return merge.clean_payload_records(latest).select(*schemas.SCORE_COLUMN_NAMES)
