@@ -17,6 +17,11 @@ from admitlens.sources import snapshots, tables
 from admitlens.sources.store import TableStore, fingerprint, workspace_dir
 
 
+# Size-checked dimensions shared by the jobs of one application, keyed by
+# the fingerprint of the files they derive from.
+_SHARED_DIMENSIONS: dict[tuple[str, str, str], DataFrame] = {}
+
+
 class Sources:
     """Landed tables of ``data_dir`` and the clean tables derived from them.
 
@@ -33,6 +38,19 @@ class Sources:
         self.data_dir = data_dir
         self.materialize = materialize
 
+    def _shared_dimension(self, name: str, inputs: list[str], build) -> DataFrame:
+        """A broadcast-checked dimension, checked once per application and input version."""
+        if not self.materialize:
+            return bounded_broadcast(build())
+        key = (
+            self.spark.sparkContext.applicationId,
+            name,
+            fingerprint(self.spark, [tables.table_path(self.data_dir, t) for t in inputs]),
+        )
+        if key not in _SHARED_DIMENSIONS:
+            _SHARED_DIMENSIONS[key] = bounded_broadcast(build())
+        return _SHARED_DIMENSIONS[key]
+
     def _materialized(self, name: str, inputs: list[str], build) -> DataFrame:
         if not self.materialize:
             return build()
@@ -97,7 +115,7 @@ class Sources:
     @cached_property
     def schools_dim(self) -> DataFrame:
         """The clean school dimension, broadcast when its size check passes."""
-        return bounded_broadcast(self.schools)
+        return self._shared_dimension("schools", [tables.SCHOOL_ROWS], lambda: self.schools)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -111,7 +129,7 @@ class Sources:
 
     @cached_property
     def catalog_dim(self) -> DataFrame:
-        return bounded_broadcast(self.major_catalog)
+        return self._shared_dimension("catalog", [tables.MAJOR_CATALOG], lambda: self.major_catalog)
 
     # Views ------------------------------------------------------------------
     @cached_property
