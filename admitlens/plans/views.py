@@ -99,3 +99,9 @@ def score_crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of each school-major minimum admission line."""
     return trends.line_changes(Sources(spark, data_dir).admission_lines)
+
+
+def school_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and crawl year: records, distinct majors and share of rows with all four subjects."""
+    src = Sources(spark, data_dir)
+    return trends.school_year_coverage(src.scores, src.schools_dim)
