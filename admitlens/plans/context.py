@@ -17,6 +17,24 @@ from admitlens.sources import snapshots, tables
 from admitlens.sources.store import TableStore, fingerprint, workspace_dir
 
 
+def code_digest(*modules) -> str:
+    """Digest of the source of ``modules``: derived tables built by other code never match."""
+    import hashlib
+    import inspect
+
+    digest = hashlib.sha1()
+    for module in modules:
+        digest.update(inspect.getsource(module).encode())
+    return digest.hexdigest()[:12]
+
+
+def cleaning_digest() -> str:
+    from admitlens import schemas
+    from admitlens.functions import parsing
+
+    return code_digest(cleaning, parsing, schemas, snapshots)
+
+
 # Size-checked dimensions shared by the jobs of one application, keyed by
 # the fingerprint of the files they derive from.
 _SHARED_DIMENSIONS: dict[tuple[str, str, str], DataFrame] = {}
@@ -54,8 +72,9 @@ class Sources:
     def _materialized(self, name: str, inputs: list[str], build) -> DataFrame:
         if not self.materialize:
             return build()
+        # Keyed by the raw files and by the cleaning code that derives the table.
         key = fingerprint(self.spark, [tables.table_path(self.data_dir, t) for t in inputs])
-        store = TableStore(self.spark, f"{workspace_dir(self.spark)}/materialized/{key}")
+        store = TableStore(self.spark, f"{workspace_dir(self.spark)}/materialized/{key}-{cleaning_digest()}")
         if store.current_path(name) is None:
             store.publish(name, build())
         return store.read(name)

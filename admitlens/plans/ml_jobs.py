@@ -36,8 +36,19 @@ METRICS_SCHEMA = (
 
 
 def model_store(spark: SparkSession, data_dir: str, root: str | None = None) -> ModelStore:
+    """Saved winners of ``data_dir``.
+
+    A change to the input files, the model code or the cleaning code starts a
+    new store, so predictions never use winners trained on other data or code.
+    """
+    from admitlens.plans.context import cleaning_digest, code_digest
+    from admitlens.sources import tables
+    from admitlens.sources.store import fingerprint
+
+    inputs = fingerprint(spark, [tables.table_path(data_dir, t) for t in (tables.SCORE_ROWS, tables.SCHOOL_ROWS)])
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return ModelStore(spark, root or f"{workspace_dir(spark)}/models/{digest}")
+    code = code_digest(features, training, scoring) + cleaning_digest()
+    return ModelStore(spark, root or f"{workspace_dir(spark)}/models/{digest}-{inputs}-{code}")
 
 
 def candidates(src: Sources) -> dict[str, DataFrame]:
