@@ -138,8 +138,13 @@ def duplicate_id_report(score_rows: DataFrame) -> DataFrame:
     return per_id.where(F.col("rows") > 1)
 
 
-def approx_snapshot_ids(score_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and HyperLogLog++ estimate of distinct trimmed ids per snapshot."""
+def approx_snapshot_ids(score_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Exact rows and HyperLogLog++ estimate of distinct trimmed ids per snapshot.
+
+    ``rsd`` is the estimator's relative standard deviation; 0.02 keeps the
+    relative error below 0.05 with about 98% probability while each group's
+    sketch stays a few KB.
+    """
     return score_rows.groupBy("snapshot").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(F.trim("id"), rsd).alias("_approx"),
