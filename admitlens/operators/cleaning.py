@@ -105,17 +105,19 @@ def score_rejects(raw: DataFrame) -> DataFrame:
     'superseded' when a later row of the same trimmed id exists, otherwise
     'invalid_total' when the total is missing or not above 0.
     Returns the raw columns with the id trimmed, plus ``reason``.
-    """
-    from pyspark.sql import Window
 
-    w = Window.partitionBy("id").orderBy(F.col("ingest_seq").desc())
-    ranked = raw.withColumn("id", F.trim("id")).withColumn("_rn", F.row_number().over(w))
+    The latest order per id is aggregated first (partial aggregation) and
+    joined back, so an id with very many rows is never sorted in one task.
+    """
+    keyed = raw.withColumn("id", F.trim("id"))
+    latest = keyed.groupBy("id").agg(F.max("ingest_seq").alias("_latest"))
+    tagged = keyed.join(latest, keyed["id"].eqNullSafe(latest["id"])).drop(latest["id"])
     total = parse_int("total")
     reason = (
-        F.when(F.col("_rn") > 1, F.lit("superseded"))
+        F.when(F.col("ingest_seq") < F.col("_latest"), F.lit("superseded"))
         .when(total.isNull() | (total <= 0), F.lit("invalid_total"))
     )
-    return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_rn")
+    return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_latest")
 
 
 def derive_major_pairs(raw: DataFrame) -> DataFrame:
