@@ -12,6 +12,8 @@ newer invalid one; the clean view filters them.
 In update mode every micro-batch emits the ids whose winner changed; they are
 written to a change folder of that batch id (a replayed batch overwrites its
 own folder).  The current table is the latest change per id, cleaned.
+``compact`` folds the changes up to a batch into one snapshot, so reading the
+current table costs the snapshot plus the changes after it.
 Progress and state live in the stream checkpoint, so a stop and restart
 neither loses nor duplicates anything.
 """
@@ -60,8 +62,42 @@ def start(spark: SparkSession, landing_dir: str, checkpoint_dir: str, changes_di
     return writer.start()
 
 
+COMPACTED = "_compacted"
+
+
+def _winners(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """Latest record per id over the newest compacted snapshot and the changes after it."""
+    snapshots = BatchVersions(spark, f"{changes_dir.rstrip('/')}/{COMPACTED}")
+    done = snapshots.committed()
+    changes = BatchVersions(spark, changes_dir).read_all(RECORD_SCHEMA, after=done[-1] if done else None)
+    rows = changes.drop("batch_id")
+    if done:
+        rows = snapshots.read(done[-1]).select(*RECORD_COLUMNS).unionByName(rows)
+    return merge.latest_fetch_per_id(rows).select(*RECORD_COLUMNS)
+
+
+def compact(spark: SparkSession, changes_dir: str) -> int | None:
+    """Fold all committed changes into a snapshot; returns the last batch id it covers.
+
+    Safe to run while the stream runs: it covers only committed batches, and
+    readers keep using the previous snapshot until the new one is committed.
+    """
+    committed = BatchVersions(spark, changes_dir).committed()
+    if not committed:
+        return None
+    upto = committed[-1]
+    # Only changes up to ``upto`` may enter this snapshot.
+    snapshots = BatchVersions(spark, f"{changes_dir.rstrip('/')}/{COMPACTED}")
+    done = snapshots.committed()
+    base = BatchVersions(spark, changes_dir).read_all(RECORD_SCHEMA, after=done[-1] if done else None)
+    rows = base.where(F.col("batch_id") <= upto).drop("batch_id")
+    if done:
+        rows = snapshots.read(done[-1]).select(*RECORD_COLUMNS).unionByName(rows)
+    snapshot = merge.latest_fetch_per_id(rows).select(*RECORD_COLUMNS)
+    snapshots.write(upto, snapshot)
+    return upto
+
+
 def current_scores(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The current clean score records: the latest change per id, cleaned, total > 0."""
-    changes = BatchVersions(spark, changes_dir).read_all(RECORD_SCHEMA).drop("batch_id")
-    latest = merge.latest_fetch_per_id(changes)
-    return merge.clean_payload_records(latest).select(*schemas.SCORE_COLUMN_NAMES)
+    """The current clean score records: the latest record per id, cleaned, total > 0."""
+    return merge.clean_payload_records(_winners(spark, changes_dir)).select(*schemas.SCORE_COLUMN_NAMES)

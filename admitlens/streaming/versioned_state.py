@@ -40,9 +40,9 @@ class BatchVersions:
     def read(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.path(batch_id))
 
-    def read_all(self, schema: str) -> DataFrame:
-        """Every committed batch folder as one table with a ``batch_id`` column."""
-        paths = [self.path(b) for b in self.committed()]
+    def read_all(self, schema: str, after: int | None = None) -> DataFrame:
+        """Every committed batch folder (those after ``after``) as one table with a ``batch_id`` column."""
+        paths = [self.path(b) for b in self.committed() if after is None or b > after]
         if not paths:
             return self.spark.createDataFrame([], f"{schema}, batch_id int")
         return (
