@@ -14,15 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROC_PARTITIONS = 64
-
-
-def roc_curve(scored: DataFrame, partitions: int = ROC_PARTITIONS) -> DataFrame:
+def roc_curve(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     """(threshold, fpr, tpr, auc) from (score, label) rows, label 1 positive.
 
     One row per distinct score used as threshold ('score >= threshold'), plus
     the endpoints (NULL, 0, 0) and (NULL, 1, 1); ``auc`` is the trapezoid area.
     """
+    # One range partition per core by default: the offsets table has one row per partition.
+    partitions = partitions or scored.sparkSession.sparkContext.defaultParallelism
     per_score = scored.groupBy("score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") != 1).alias("neg"),
