@@ -93,3 +93,28 @@ def test_label_keeps_every_row(spark, rows):
     assert len(labels) == len(rows)
     for r in labels:
         assert r.admitted == (1 if r.group_mean is not None and r.total >= r.group_mean else 0)
+
+
+def test_left_joins_keep_the_fact_row_count(spark, medium_dir):
+    from admitlens.plans.context import Sources
+
+    src = Sources(spark, medium_dir)
+    n = src.scores.count()
+    assert src.enriched.count() == n
+    assert src.major_scores.count() == n
+    assert src.enriched.where(F.col("school_full_name").isNull() & F.col("school_type").isNull()).count() == 0
+
+
+def test_results_ignore_the_number_of_shuffle_partitions(spark, small_dir):
+    from admitlens.plans import reports, views
+
+    jobs = [views.elite_vs_normal, views.school_scores_summary, reports.type_box_stats, reports.top_schools]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(map(tuple, job(spark, small_dir).collect()), key=str) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
