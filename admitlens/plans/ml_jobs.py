@@ -107,15 +107,17 @@ def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]],
     """Fit, evaluate and save the winner of every (task, target) slot.
 
     Slots of one task share its rows, split and fitted feature stages; all
-    candidate fits of a task run concurrently.
+    candidate fits of a task run concurrently, and so do the tasks.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     store = store or model_store(spark, data_dir)
     rows_by_task = kept_rows(Sources(spark, data_dir))
     targets_by_task: dict[str, list[str]] = {}
     for task, target in slots:
         targets_by_task.setdefault(task, []).append(target)
-    results = []
-    for task, targets in targets_by_task.items():
+    def train_task(item: tuple[str, list[str]]) -> list[tuple]:
+        task, targets = item
         rows = training.prepare(features.with_split(rows_by_task[task], task), task).withColumns(
             {t: F.col(t).cast("double") for t in targets}
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -127,6 +129,7 @@ def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]],
             fitted_by_target = training.fit_task(train, test, task, targets)
         finally:
             rows.unpersist()
+        out = []
         for target in targets:
             fitted = fitted_by_target[target]
             kind = training.kind_of(target)
@@ -141,7 +144,12 @@ def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]],
             })
             for i, c in enumerate(fitted):
                 log.info("%s/%s %s %s=%.4f", task, target, c.name, metric_name, c.metric)
-                results.append((target, c.name, metric_name, c.metric, i == best, n_train, n_test))
+                out.append((target, c.name, metric_name, c.metric, i == best, n_train, n_test))
+        return out
+
+    # Tasks are independent too: their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=len(targets_by_task)) as pool:
+        results = [row for rows in pool.map(train_task, targets_by_task.items()) for row in rows]
     return spark.createDataFrame(results, METRICS_SCHEMA)
 
 
