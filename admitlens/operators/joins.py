@@ -10,17 +10,26 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else None.
 
     The frame is persisted first so the count and the join share one
-    computation.  Beyond the bound the frame is returned as is and Spark plans
-    a shuffle join (adaptive execution may still convert it at run time).
+    computation.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.count() <= max_rows:
         return F.broadcast(kept)
-    return kept
+    return None
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    Beyond the bound the (persisted) frame is returned as is and Spark plans a
+    shuffle join (adaptive execution may still convert it at run time).
+    """
+    small = broadcast_if_small(df, max_rows)
+    return small if small is not None else df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:

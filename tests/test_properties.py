@@ -118,3 +118,19 @@ def test_results_ignore_the_number_of_shuffle_partitions(spark, small_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_payload_merge_paths_agree(spark, medium_dir):
+    """The broadcast merge and the shuffled merge give the same fact."""
+    from admitlens import schemas
+    from admitlens.operators import merge
+    from admitlens.plans.context import Sources
+    from admitlens.sources import payloads
+
+    src = Sources(spark, medium_dir)
+    records = payloads.parse_score_payloads(src.score_payloads)
+    batch = merge.clean_payload_records(merge.latest_fetch_per_id(records)).select(*schemas.SCORE_COLUMN_NAMES)
+    broadcast = merge.merge_scores(src.scores, batch).collect()
+    shuffled = merge.merge_scores(src.scores, batch, max_broadcast_rows=0).collect()
+    assert sorted(broadcast, key=str) == sorted(shuffled, key=str)
+    assert len({r.id for r in broadcast}) == len(broadcast)
