@@ -134,3 +134,15 @@ def test_payload_merge_paths_agree(spark, medium_dir):
     shuffled = merge.merge_scores(src.scores, batch, max_broadcast_rows=0).collect()
     assert sorted(broadcast, key=str) == sorted(shuffled, key=str)
     assert len({r.id for r in broadcast}) == len(broadcast)
+
+
+def test_small_payload_merge_does_not_shuffle_the_fact(spark, small_dir):
+    from admitlens import schemas
+    from admitlens.operators import merge
+    from admitlens.plans.context import Sources
+
+    src = Sources(spark, small_dir)
+    batch = src.scores.limit(5).select(*schemas.SCORE_COLUMN_NAMES)
+    plan = merge.merge_scores(src.scores, batch)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "BroadcastHashJoin" in plan
