@@ -146,3 +146,19 @@ def test_small_payload_merge_does_not_shuffle_the_fact(spark, small_dir):
     plan = merge.merge_scores(src.scores, batch)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_upserts_in_two_batches_equal_one(spark, small_dir):
+    """Applying the rows in two ingest_seq batches gives the same store as applying them at once."""
+    from admitlens.plans.context import Sources
+
+    src = Sources(spark, small_dir)
+    for rows, empty, apply, key in (
+        (src.score_rows, merge.empty_score_store(spark), merge.upsert_scores, "id"),
+        (src.school_rows, merge.empty_school_store(spark), merge.upsert_schools, "school_id"),
+    ):
+        cut = rows.approxQuantile("ingest_seq", [0.5], 0.0)[0]
+        once = apply(empty, rows)
+        first = spark.createDataFrame(apply(empty, rows.where(F.col("ingest_seq") <= cut)).collect(), once.schema)
+        twice = apply(first, rows.where(F.col("ingest_seq") > cut))
+        assert sorted(twice.collect(), key=str) == sorted(once.collect(), key=str)
