@@ -16,7 +16,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitlens.ml.features import ADMISSION, ADMISSION_FEATURES, CATEGORICAL, SCORE_LINE, SCORE_LINE_FEATURES
+from admitlens.ml.features import ADMISSION_FEATURES, CATEGORICAL, SCORE_LINE, SCORE_LINE_FEATURES
 
 MODEL_SEED = 42
 # Candidate order also breaks metric ties.

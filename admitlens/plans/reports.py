@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.operators import distributions, rankings, regions, search, trends, views
+from admitlens.operators import distributions, rankings, regions, search, trends
 from admitlens.operators.joins import bounded_broadcast
 from admitlens.plans.context import Sources
 from admitlens.sources.store import TableStore
