@@ -5,10 +5,11 @@ UTC timestamp ``yyyyMMddHHmmss``.  Landed rows keep that file name in a
 ``snapshot`` column.  "Newest" compares the timestamps, never whole names, so a
 partial ``temp`` dump can never shadow a full snapshot.
 
-The newest snapshot is chosen lazily: a one-row aggregate over the
-``snapshot`` column is semi-joined back to the rows.  The aggregate has
-exactly one row, so broadcasting it is always safe, and when snapshots are
-stored as directories Spark turns the join into dynamic partition pruning.
+The newest snapshot name is found with a one-row aggregate over the
+``snapshot`` column alone and then used as a literal filter, which reaches
+the Parquet scan: row groups of older snapshots are skipped by their
+statistics, and snapshot folders are pruned when the rows are partitioned by
+snapshot.
 """
 
 from __future__ import annotations
@@ -90,9 +91,17 @@ def latest_snapshot_name(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def latest_snapshot_rows(rows: DataFrame, kind: str) -> DataFrame:
-    """Rows of the newest snapshot of ``kind``."""
-    latest = latest_snapshot_name(rows, kind)
-    return rows.join(F.broadcast(latest), "snapshot", "left_semi")
+    """Rows of the newest snapshot of ``kind`` (none when no snapshot of that kind exists).
+
+    The newest name is found first with a one-row aggregate over the
+    ``snapshot`` column alone; the rows are then filtered on that literal,
+    which Spark pushes into the Parquet scan (row groups of other snapshots
+    are skipped by their statistics, and snapshot folders are pruned).
+    """
+    latest = latest_snapshot_name(rows, kind).first()
+    if latest is None:
+        return rows.where(F.lit(False))
+    return rows.where(F.col("snapshot") == F.lit(latest.snapshot))
 
 
 def latest_snapshot_path(spark, folder: str, kind: str) -> str:
