@@ -33,20 +33,16 @@ def workspace_dir(spark: SparkSession) -> str:
     local session, as in tests) a fresh local folder is created and registered.
     """
     sc = spark.sparkContext
-    current = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
-    if not current:
-        try:
-            current = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            current = None
-    if not current:
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not sc.getCheckpointDir():
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        current = tempfile.mkdtemp(prefix="admitlens-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="admitlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def _fs(spark: SparkSession, path: str):
