@@ -11,7 +11,10 @@ kind a band gets is the cheaper of the allocations that cover the difference.
 Equal sets are one node.  Nodes that share an index key become candidates
 without ever listing all pairs of a key: each is compared with the key's first
 node and with its neighbour, and only keys whose nodes end up in different
-components are compared further.  A parity sketch, whose distance never exceeds
+components are looked at further.  Sets with segments to spare may do without
+the keys that many nodes have (a passage that unrelated texts share).  The
+others are indexed once more by single elements, as many of their rarest ones as
+two similar sets can't all miss.  A parity sketch, whose distance never exceeds
 that of the sets, discards most false candidates; the rest is verified on the
 complete sets.
 """
@@ -40,6 +43,10 @@ PARTITION_KEYS = 1_500_000
 # Sets of a band that a false match on an empty segment is reckoned against.
 BAND_SETS = 100_000
 SKETCH_BITS = 1 << 15
+# Keys with more nodes count as frequent.
+FREQUENT_NODES = 8
+# Hash classes of the table that ranks shingles from rare to frequent.
+RANK_CLASSES = 1 << 20
 
 
 class Layout(NamedTuple):
@@ -135,8 +142,12 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def _band_keys(band: int, size: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(set, key) of the index keys of consecutive sets, all under the segments of one band."""
+def _band_keys(band: int, size: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set, key) of the index keys of consecutive sets under the segments of one band, and each set's room.
+
+    The lowest bit of a key tells neighbouring bands apart.  A similar set
+    shares one of a set's keys even if ``room`` of them are left out.
+    """
     plan = layout(int(band_limits()[band]))
     owner = np.repeat(np.arange(len(size)), size)
     share = ((value >> U64(32)) * U64(plan.shares) >> U64(32)).astype(np.int64)
@@ -158,11 +169,13 @@ def _band_keys(band: int, size: np.ndarray, value: np.ndarray) -> tuple[np.ndarr
         at = slot[inner]
         owners.append(owner[inner])
         keys.append(mix(content[at] - mix(value[inner] ^ U64(0x5BD1E995)) + mix(salt[at])))
-    return np.concatenate(owners), np.concatenate(keys)
+    room = np.where(empty > plan.spare, plan.spare, plan.spare - empty) // (2 if plan.wide else 1)
+    key = np.concatenate(keys)
+    return np.concatenate(owners), key ^ (key & U64(1)) ^ U64(band & 1), room.astype(np.int16)
 
 
-def index_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(key, node) under which the distinct sets of some texts are indexed.
+def index_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, node, room) under which the distinct sets of some texts are indexed.
 
     A set is indexed in the band of its size, and in the next one if a similar
     set can be that large.
@@ -172,35 +185,34 @@ def index_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = np.unique(node, return_index=True)[1]
     rows = rows[size[rows] > 0]
     home = np.searchsorted(limits, size[rows])
-    keys, nodes = [], []
+    keys, nodes, rooms = [np.zeros(0, U64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int16)]
     for step in (0, 1):
         joins = np.ones(len(rows), bool) if step == 0 else 5 * size[rows] // 4 > limits[home]
         for band in np.unique(home[joins]):
             own = rows[joins & (home == band)]
             values = np.concatenate([value[start[r] : start[r] + size[r]] for r in own])
-            owner, key = _band_keys(int(band) + step, size[own], values)
+            owner, key, room = _band_keys(int(band) + step, size[own], values)
             keys.append(key)
             nodes.append(node[own][owner])
-    if not keys:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(keys).view(np.int64), np.concatenate(nodes)
+            rooms.append(room[owner])
+    return np.concatenate(keys).view(np.int64), np.concatenate(nodes), np.concatenate(rooms)
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Nodes that meet under a key of this partition.
 
-    Gives rows (NULL, a, b), pairs to compare, and (key, node, NULL), the
+    Gives rows (NULL, a, b), pairs to compare, and (key, node, room), the
     members of keys with three nodes or more.  Of keys seen so far only the
     first node is carried on, so a frequent key takes no more memory.
     """
-    key, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    kept = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int16)]
 
-    def settle(key: np.ndarray, node: np.ndarray):
+    def settle(key: np.ndarray, node: np.ndarray, room: np.ndarray):
         order = np.lexsort((node, key))
-        key, node = key[order], node[order]
+        key, node, room = key[order], node[order], room[order]
         fresh = np.ones(len(key), bool)
         fresh[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-        key, node = key[fresh], node[fresh]
+        key, node, room = key[fresh], node[fresh], room[fresh]
         first = np.ones(len(key), bool)
         first[1:] = key[1:] != key[:-1]
         group = np.cumsum(first) - 1
@@ -208,16 +220,16 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later = np.flatnonzero(~first)
         a = np.concatenate([node[heads[group[later]]], node[later - 1]])
         b = np.concatenate([node[later], node[later]])
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
+        pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).group_by(["a", "b"]).aggregate([])
         many = np.bincount(group, minlength=len(heads))[group] > 2 if len(key) else first
-        none = pa.nulls(pairs.shape[1], pa.int64())
-        out = [
-            pa.RecordBatch.from_arrays([none, pa.array(pairs[0]), pa.array(pairs[1])], ["key", "a", "b"]),
-            pa.RecordBatch.from_arrays(
-                [pa.array(key[many]), pa.array(node[many]), pa.nulls(int(many.sum()), pa.int64())], ["key", "a", "b"]
-            ),
-        ]
-        return key[heads], node[heads], out
+        out = pa.concat_tables([
+            pairs.add_column(0, "key", pa.nulls(len(pairs), pa.int64())),
+            pa.table({"key": key[many], "a": node[many], "b": room[many].astype(np.int64)}),
+        ])
+        return [key[heads], node[heads], room[heads]], out.to_batches()
+
+    def joined(waiting: list[pa.RecordBatch]) -> list[np.ndarray]:
+        return [np.concatenate([old, *(x.column(i).to_numpy() for x in waiting)]) for i, old in enumerate(kept)]
 
     waiting: list[pa.RecordBatch] = []
     rows = 0
@@ -225,12 +237,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting.append(batch)
         rows += batch.num_rows
         if rows > PARTITION_KEYS * 2:
-            key, node, out = settle(*(np.concatenate([old, *(x.column(i).to_numpy() for x in waiting)])
-                                      for i, old in enumerate((key, node))))
+            kept, out = settle(*joined(waiting))
             yield from out
             waiting, rows = [], 0
-    yield from settle(*(np.concatenate([old, *(x.column(i).to_numpy() for x in waiting)])
-                        for i, old in enumerate((key, node))))[2]
+    yield from settle(*joined(waiting))[1]
 
 
 def meetings(docs: DataFrame, shingles_total: int) -> DataFrame:
@@ -239,11 +249,10 @@ def meetings(docs: DataFrame, shingles_total: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in runs(batch.column("text")):
-                key, node = index_keys(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], ["key", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in index_keys(texts)], ["key", "node", "room"])
 
     parts = max(1, -(-shingles_total // (2 * PARTITION_KEYS)))
-    keys = docs.select("text").mapInArrow(emit, "key long, node long").repartition(parts, "key")
+    keys = docs.select("text").mapInArrow(emit, "key long, node long, room short").repartition(parts, "key")
     return keys.mapInArrow(_meet, "key long, a long, b long")
 
 
@@ -293,11 +302,14 @@ class _Verifier:
         return materialize(joined.select("a", "b", "na", "nb", "sa", "sb").mapInArrow(_may_match, "a long, b long"),
                            "set-pairs")
 
+    def texts(self, wanted: DataFrame) -> DataFrame:
+        """The text of one document of each wanted node."""
+        ids = materialize(self.nodes.join(wanted, "node").select("doc_id"), "set-ids")
+        return self.docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi").select("text")
+
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The similar ones of a written table of pairs."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        ids = materialize(self.nodes.join(wanted, "node").select("doc_id"), "set-ids")
-        kept = self.docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
+        kept = self.texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -306,7 +318,7 @@ class _Verifier:
                     packed = [value[a : a + n].tobytes() for a, n in zip(start.tolist(), size.tolist(), strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(packed, pa.binary())], ["node", "set"])
 
-        sets = kept.select("text").mapInArrow(emit, "node long, set binary")
+        sets = kept.mapInArrow(emit, "node long, set binary")
         joined = pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("rb")), "b").join(
             sets.select(F.col("node").alias("a"), F.col("set").alias("ra")), "a"
         )
@@ -320,20 +332,70 @@ def _across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.where(F.coalesce("la", "a") != F.coalesce("lb", "b")).select("a", "b")
 
 
-def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key but no component, from the members of large keys."""
-    labelled = materialize(
-        members.join(labels.withColumnRenamed("node", "a"), "a", "left")
-        .select("key", F.col("a").alias("node"), F.coalesce("label", "a").alias("label")),
-        "set-members",
+def _open_nodes(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Nodes that may have a similar set in another component, from the (key, node, room) of large keys.
+
+    A node can do without its frequent keys if it has room for leaving out all
+    of them: its similar sets then share another of its keys.
+    """
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = materialize(labelled, "set-members")
+    unsettled = (
+        labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("l"), F.max("label").alias("m"))
+        .where("l != m").select("key", (F.col("n") > FREQUENT_NODES).alias("frequent"))
+    )
+    per_band = (
+        labelled.join(unsettled, "key").groupBy("node", F.pmod("key", F.lit(2)))
+        .agg(F.count_if("frequent").alias("n"), F.min("room").alias("room"), F.count_if(~F.col("frequent")).alias("few"))
     )
-    groups = labelled.groupBy("key", "label").agg(F.min("node").alias("least"))
-    unsettled = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    rest = labelled.join(unsettled, "key", "left_semi")
-    other = groups.select("key", F.col("label").alias("other"))
-    facing = rest.join(other, "key").where("label < other")
-    partner = rest.select("key", F.col("label").alias("other"), F.col("node").alias("partner"))
-    met = facing.join(partner, ["key", "other"])
+    return per_band.where("n > room or few > 0").select("node").distinct()
+
+
+def _rare_first(docs: DataFrame) -> DataFrame:
+    """(key, node) of the rarest shingles of each set, enough that two similar sets share one.
+
+    Any fixed order of the shingles finds all similar sets; ordering by the
+    frequency of a shingle's hash class keeps shared passages out of the index.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RANK_CLASSES, np.int64)
+        for batch in batches:
+            for _, texts in runs(batch.column("text")):
+                total += np.bincount((_sets(texts)[2] % U64(RANK_CLASSES)).astype(np.int64), minlength=RANK_CLASSES)
+        common = np.flatnonzero(total > 2)
+        yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(total[common])], ["class", "n"])
+
+    # At most one row per hash class reaches the driver.
+    counted = docs.mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(RANK_CLASSES, np.int32)
+    frequency[counted.column("class").to_numpy()] = np.minimum(counted.column("n").to_numpy(), 1 << 30)
+    shared = docs.sparkSession.sparkContext.broadcast(frequency)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in runs(batch.column("text")):
+                size, _, value, node = _sets(texts)
+                owner = np.repeat(np.arange(len(size)), size)
+                order = np.lexsort((value, shared.value[(value % U64(RANK_CLASSES)).astype(np.int64)], owner))
+                place = np.arange(len(value)) - np.repeat(np.cumsum(size) - size, size)
+                kept = place <= np.repeat(size - -(-4 * size // 5), size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(value[order][kept].view(np.int64)), pa.array(node[owner[kept]])], ["key", "node"]
+                )
+
+    return docs.mapInArrow(emit, "key long, node long").distinct()
+
+
+def _facing(keys: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a key but no component."""
+    crowd = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    labelled = keys.join(crowd, "key").join(labels, "node", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")), "set-open")
+    other = labelled.select("key", F.col("label").alias("other")).distinct()
+    left = labelled.join(other, "key").where("label < other")
+    right = labelled.select("key", F.col("label").alias("other"), F.col("node").alias("partner"))
+    met = left.join(right, ["key", "other"])
     return met.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
 
 
@@ -361,7 +423,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     labels = materialize(components(links), "set-labels")
     links = links.union(verifier.similar(materialize(_across(pairs, labels), "set-rest")))
     labels = materialize(components(links), "set-labels")
-    untried = _open_members(met.where("key is not null"), labels).distinct().join(pairs, ["a", "b"], "left_anti")
+    members = met.where("key is not null").select("key", F.col("a").alias("node"), F.col("b").alias("room"))
+    keys = materialize(_rare_first(verifier.texts(_open_nodes(members, labels))), "set-rare")
+    untried = _facing(keys, labels).distinct().join(pairs, ["a", "b"], "left_anti")
     links = links.union(verifier.similar(verifier.plausible(untried)))
     labels = components(links)
 
