@@ -27,6 +27,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Word encodings kept by a Python worker; the table starts anew beyond this many.
 KEPT_WORDS = 2_000_000
+RUN_BYTES = 2 << 20
 
 
 class WordEncoder:
@@ -98,7 +99,7 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for first, texts in runs(batch.column("text")):
+            for first, texts in runs(batch.column("text"), RUN_BYTES):
                 ids, lengths = encoder.encode(texts)
                 ends = np.cumsum(lengths)
                 packed = [

@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 # Similar: 100 * intersection >= 80 * union, which is 9 * difference <= both sizes.
 DIFFERENCE = 9
 # Index keys per shuffle partition; a key row takes 16 bytes in a task's memory.
-PARTITION_KEYS = 1_500_000
+PARTITION_KEYS = 1_000_000
 # Sets of a band that a false match on an empty segment is reckoned against.
 BAND_SETS = 100_000
 SKETCH_BITS = 1 << 15
@@ -220,7 +220,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later = np.flatnonzero(~first)
         a = np.concatenate([node[heads[group[later]]], node[later - 1]])
         b = np.concatenate([node[later], node[later]])
-        pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).group_by(["a", "b"]).aggregate([])
+        pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).group_by(["a", "b"], use_threads=False).aggregate([])
         many = np.bincount(group, minlength=len(heads))[group] > 2 if len(key) else first
         out = pa.concat_tables([
             pairs.add_column(0, "key", pa.nulls(len(pairs), pa.int64())),

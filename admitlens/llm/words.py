@@ -16,7 +16,7 @@ import pyarrow as pa
 U64 = np.uint64
 
 # Texts are worked on in runs of about this many bytes; a longer text is a run of its own.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
 
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=U64)
 _SPACE = np.zeros(256, bool)
