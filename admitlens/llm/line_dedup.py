@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import SPACES, documents, let, materialize
+from admitlens.llm.tables import documents, has_word, let, materialize
 
 WINDOW_LINES = 3
 
@@ -31,10 +31,8 @@ def _windows(text: Column) -> Column:
             ),
         )
 
-    numbered = F.transform(
-        F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), F.btrim(x, F.lit(SPACES)).alias("line"))
-    )
-    filled = F.filter(numbered, lambda x: x["line"] != "")
+    numbered = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("line")))
+    filled = F.filter(numbered, lambda x: has_word(x["line"]))
     return let(filled, lambda x: F.when(F.size(x) >= WINDOW_LINES, of_lines(x)))
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import broadcast_if_small, documents, materialize
+from admitlens.llm.tables import broadcast_if_small, documents, materialize, word_array
 
 WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating; NULL comes last
 SHARE = 1.5  # words of the mix per word of the input
@@ -32,7 +32,7 @@ def _source_key(source: Column) -> Column:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    size = F.coalesce(F.regexp_count(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    size = F.size(word_array(F.col("text"))).cast("long")
     return (
         docs.withColumn("size", size)
         .withColumn("_source", _source_key(F.col("source")))

@@ -40,6 +40,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        ids = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in "Aa"]
+        self.ignores_case = ids[0] == ids[1]
         self._forget()
 
     def _forget(self) -> None:
@@ -62,7 +64,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
-        words = split_words(column, lower=False)
+        words = split_words(column, lower=self.ignores_case)
         if not len(words.row):
             return np.zeros(0, np.uint32), np.zeros(words.rows, np.int64)
         distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import SPACES, documents, let, word_array
+from admitlens.llm.tables import SPACES, documents, has_word, let, word_array
 
 SYMBOLS = "#*$%&|<>"
 
@@ -97,7 +97,7 @@ def text_counts(text: Column) -> Column:
             (length - F.length(F.translate(c, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         )
 
-    lines = F.filter(F.split(content, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    lines = F.filter(F.split(content, "\n"), has_word)
     return F.struct(
         let(word_array(content), from_words).alias("w"),
         let(lines, from_lines).alias("l"),

@@ -47,3 +47,8 @@ def let(value, body):
 def word_array(text):
     """The words of a text column; NULL has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), "")
+
+
+def has_word(text):
+    """Whether a text has anything but white space."""
+    return text.rlike(r"[^\x20\x09-\x0D]")

@@ -26,6 +26,7 @@ _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+KEPT_POWERS = 5 << 19
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
@@ -35,7 +36,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
         factors = np.full(max(n, RUN_BYTES), base, U64)
         factors[0] = 1
         have = np.multiply.accumulate(factors)
-        if n <= RUN_BYTES:
+        if n <= KEPT_POWERS:
             _powers[base] = have
     return have[:n]
 
