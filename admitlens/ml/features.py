@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitlens.functions.parsing import empty_as_null
+from admitlens.operators.joins import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -55,17 +56,27 @@ SPLIT_KEYS = {
 def label_admitted(scores: DataFrame) -> DataFrame:
     """(id, school_id, code, year, total, group_mean, admitted) for every clean record.
 
-    The group mean is aggregated first (partial aggregation absorbs hot
-    schools) and joined back on (school_id, code); a NULL key matches nothing.
     """
     keyed = scores.select("id", "school_id", empty_as_null("code").alias("code"), "year", "total")
-    means = (
-        keyed.where(F.col("school_id").isNotNull() & F.col("code").isNotNull())
-        .groupBy("school_id", "code").agg(F.avg("total").alias("group_mean"))
+    return with_admitted(keyed, group_means(scores)).select(
+        "id", "school_id", "code", "year", "total", "group_mean", "admitted"
     )
-    joined = keyed.join(means, ["school_id", "code"], "left")
+
+
+def group_means(scores: DataFrame) -> DataFrame:
+    """(school_id, code, group_mean): mean total of each school and major over all years.
+
+    Partial aggregation absorbs hot groups, and the means are broadcast when
+    their number passes the size check, so no group's records meet in one task.
+    """
+    keyed = scores.select("school_id", empty_as_null("code").alias("code"), "total").dropna(subset=["school_id", "code"])
+    return bounded_broadcast(keyed.groupBy("school_id", "code").agg(F.avg("total").alias("group_mean")))
+
+
+def with_admitted(rows: DataFrame, means: DataFrame) -> DataFrame:
+    """Add ``group_mean`` and ``admitted``; a row without school or code has no mean and counts as 0."""
     admitted = F.when(F.col("total") >= F.col("group_mean"), F.lit(1)).otherwise(F.lit(0))
-    return joined.select("id", "school_id", "code", "year", "total", "group_mean", admitted.alias("admitted"))
+    return rows.join(means, ["school_id", "code"], "left").withColumn("admitted", admitted)
 
 
 def fill_model_defaults(df: DataFrame, zero_columns: list[str]) -> DataFrame:
@@ -82,14 +93,14 @@ def score_line_candidates(lines: DataFrame, schools: DataFrame) -> DataFrame:
     return fill_model_defaults(rows, ["min_score", "avg_score", "applicants", "is_985", "is_211"])
 
 
-def admission_candidates(enriched: DataFrame, labels: DataFrame) -> DataFrame:
+def admission_candidates(enriched: DataFrame, means: DataFrame) -> DataFrame:
     """Enriched records with the admitted label and model defaults, before dropping."""
     rows = enriched.select(
         "id", "school_id", "total", "politics", "english", "special_one", "special_two",
         "is_985", "is_211", "type", empty_as_null("code").alias("code"), "rank", "year",
-    ).join(labels.select("id", "admitted"), "id", "left")
+    )
     return fill_model_defaults(
-        rows, ["politics", "english", "special_one", "special_two", "total", "is_985", "is_211", "admitted"]
+        with_admitted(rows, means).drop("group_mean"), ["politics", "english", "special_one", "special_two", "total", "is_985", "is_211", "admitted"]
     )
 
 

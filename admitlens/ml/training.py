@@ -120,13 +120,7 @@ def fit_task(train: DataFrame, test: DataFrame, task: str, targets: list[str]) -
     from pyspark import StorageLevel
 
     prepared = Pipeline(stages=feature_stages(task)).fit(train)
-    # Iterative fits pay a per-task cost on every pass: keep about one
-    # partition per core of the cluster (no shuffle, partitions only merge).
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    train_x = prepared.transform(train).select("features", *targets)
-    if train_x.rdd.getNumPartitions() > cores:
-        train_x = train_x.coalesce(cores)
-    train_x = train_x.persist(StorageLevel.MEMORY_AND_DISK)
+    train_x = prepared.transform(train).select("features", *targets).persist(StorageLevel.MEMORY_AND_DISK)
     test_x = prepared.transform(test).select("features", *targets).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(job: tuple[str, str]) -> Candidate:

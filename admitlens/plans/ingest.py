@@ -41,12 +41,12 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_schools(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean school dimension of the newest school list, published as a table."""
-    return _store(spark, store).write_and_read(CLEAN_SCHOOLS, Sources(spark, data_dir).schools)
+    return _store(spark, store).write_and_read(CLEAN_SCHOOLS, Sources(spark, data_dir, materialize=False).schools)
 
 
 def ingest_scores(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean score fact of the newest full snapshot, published partitioned by year."""
-    scores = Sources(spark, data_dir).scores
+    scores = Sources(spark, data_dir, materialize=False).scores
     return _store(spark, store).write_and_read(CLEAN_SCORES, scores, partition_by=["year"])
 
 
@@ -101,7 +101,7 @@ def clean_and_build_views(spark: SparkSession, data_dir: str, store: TableStore
     table is also exported as CSV with a header.  Returns (table_name, row_count).
     """
     store = _store(spark, store)
-    src = Sources(spark, data_dir)
+    src = Sources(spark, data_dir, materialize=False)
     for row in stage_counts(src).collect():
         log.info("%s/%s: %d rows", row.table_name, row.stage, row.row_count)
 

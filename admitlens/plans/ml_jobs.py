@@ -52,10 +52,9 @@ def model_store(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def candidates(src: Sources) -> dict[str, DataFrame]:
-    labels = features.label_admitted(src.scores)
     return {
         features.SCORE_LINE: features.score_line_candidates(src.admission_lines, src.schools_dim),
-        features.ADMISSION: features.admission_candidates(src.enriched, labels),
+        features.ADMISSION: features.admission_candidates(src.enriched, features.group_means(src.scores)),
     }
 
 
@@ -222,12 +221,9 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("prediction").cast("double").alias("prediction"),
         ))
     pairs = reduce(DataFrame.unionByName, parts)
-    by_target = Window.partitionBy("target")
-    return pairs.select(
-        "target", "label", "prediction",
-        F.min("label").over(by_target).alias("label_min"),
-        F.max("label").over(by_target).alias("label_max"),
-    )
+    # One row per target.
+    ranges = pairs.groupBy("target").agg(F.min("label").alias("label_min"), F.max("label").alias("label_max"))
+    return pairs.join(F.broadcast(ranges), "target").select("target", "label", "prediction", "label_min", "label_max")
 
 
 def _admission_winner(spark: SparkSession, data_dir: str):

@@ -99,8 +99,9 @@ RAW_SCHOOL_ROWS = StructType(
 MAJOR_COLUMNS: list[tuple[str, str]] = [("code", "string"), ("name", "string"), ("category", "string")]
 MAJORS = struct(MAJOR_COLUMNS)
 
-# JSON record of the score API: typed numbers, text ids and codes.
-SCORE_RECORD_JSON = struct([c for c in SCORE_COLUMNS if c[0] != "crawl_year"])
+# JSON record of the score API.  Numbers are read as text, as the API sends some
+# of them quoted or with a fraction.
+SCORE_RECORD_JSON = struct([(name, "string") for name, _ in SCORE_COLUMNS if name != "crawl_year"])
 SCORE_PAYLOAD_JSON = StructType([
     StructField("code", StringType()),
     StructField("message", StringType()),
@@ -108,12 +109,12 @@ SCORE_PAYLOAD_JSON = StructType([
 ])
 
 SCHOOL_RECORD_JSON = StructType([
-    StructField("school_id", IntegerType()),
+    StructField("school_id", StringType()),
     StructField("school_name", StringType()),
     StructField("province_name", StringType()),
     StructField("type_name", StringType()),
-    StructField("is_985", IntegerType()),
-    StructField("is_211", IntegerType()),
+    StructField("is_985", StringType()),
+    StructField("is_211", StringType()),
     StructField("recruit_number", StringType()),
     StructField("rk_rank", StringType()),
 ])
@@ -121,7 +122,7 @@ SCHOOL_PAYLOAD_JSON = StructType([
     StructField("code", StringType()),
     StructField("message", StringType()),
     StructField("data", StructType([
-        StructField("total", IntegerType()),
+        StructField("total", StringType()),
         StructField("data", ArrayType(SCHOOL_RECORD_JSON)),
     ])),
 ])

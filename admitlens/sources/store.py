@@ -14,10 +14,12 @@ Outputs live under the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Schema = StructType | str
@@ -69,21 +71,15 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     Changes whenever an input file is added, replaced or rewritten, so a table
     derived from the inputs can be reused exactly as long as they are unchanged.
     """
-    import hashlib
-
     digest = hashlib.sha1()
     for path in sorted(paths):
-        fs, hpath = _fs(spark, path)
-        if not fs.exists(hpath):
+        if not _exists(spark, path):
             digest.update(f"{path}:absent".encode())
             continue
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
+        # The file source lists folders in parallel; contents are not read.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        entry = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+        digest.update(f"{path}:{tuple(files.agg(F.count('*'), F.sum(entry)).first())}".encode())
     return digest.hexdigest()[:16]
 
 
@@ -101,12 +97,12 @@ class TableStore:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         return f"{self.table_dir(name)}/v_{stamp}_{uuid.uuid4().hex[:8]}"
 
-    def current_path(self, name: str) -> str | None:
-        """Path of the newest committed version of ``name``, or None."""
+    def current_path(self, name: str, marker: str = SUCCESS_MARKER) -> str | None:
+        """Path of the newest version of ``name`` that holds ``marker``, or None."""
         base = self.table_dir(name)
         for version in sorted(_list_dirs(self.spark, base), reverse=True):
             path = f"{base}/{version}"
-            if version.startswith("v_") and _exists(self.spark, f"{path}/{SUCCESS_MARKER}"):
+            if version.startswith("v_") and _exists(self.spark, f"{path}/{marker}"):
                 return path
         return None
 

@@ -115,3 +115,19 @@ def test_feature_order_of_tasks():
     assert training.feature_columns(features.SCORE_LINE) == [
         "applicants", "is_985", "is_211", "type_index", "code_index", "province_index", "rank", "year"]
     assert training.feature_columns(features.ADMISSION)[6:8] == ["type_index", "code_index"]
+
+
+def test_saved_model_versions(spark, tmp_path):
+    """A missing model raises; an unfinished save leaves the version before readable."""
+    from pyspark.ml import PipelineModel
+
+    from admitlens.ml.store import ModelStore
+
+    store = ModelStore(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        store.load("task", "target")
+    store.save("task", "target", PipelineModel(stages=[]), {"model_name": "first"})
+    PipelineModel(stages=[]).write().save(store.versions.new_version_path("task/target") + "/pipeline")
+    assert store.load("task", "target")[1]["model_name"] == "first"
+    store.save("task", "target", PipelineModel(stages=[]), {"model_name": "second"})
+    assert store.load("task", "target")[1]["model_name"] == "second"

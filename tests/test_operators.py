@@ -256,3 +256,37 @@ def test_enrich_plan_broadcasts_and_has_no_python(spark):
     text = plan.executedPlan().toString()
     assert "BroadcastHashJoin" in text
     assert "EvalPython" not in text
+
+
+def test_score_merge_is_one_row_per_id_on_both_paths(spark):
+    """NULL ids on both sides match; the current school_id stays, everything else comes from the batch."""
+    from admitlens import schemas
+    from admitlens.operators.merge import merge_scores
+
+    def rows(*values):
+        kinds = ", ".join(f"{n} {t}" for n, t in schemas.SCORE_COLUMNS)
+        names = schemas.SCORE_COLUMN_NAMES
+        return spark.createDataFrame(
+            [tuple({"id": i, "school_id": s, "total": t}.get(n) for n in names) for i, s, t in values], kinds
+        )
+
+    current = rows((None, 1, 300), ("a", 2, 310), ("b", 3, 320))
+    batch = rows((None, 9, 400), ("a", None, 410), ("c", 8, 420))
+    expected = {(None, 1, 400), ("a", 2, 410), ("b", 3, 320), ("c", 8, 420)}
+    for limit in (None, 0):
+        got = merge_scores(current, batch, max_broadcast_rows=limit).select("id", "school_id", "total").collect()
+        assert len(got) == 4 and set(map(tuple, got)) == expected
+
+
+def test_admission_label_of_a_record_without_id(spark):
+    from admitlens.ml import features
+
+    columns = ("id string, school_id int, total int, politics int, english int, special_one int, special_two int, "
+               "is_985 int, is_211 int, type string, code string, rank int, year int")
+    rows = spark.createDataFrame([
+        (None, 1, 400, 1, 1, 1, 1, 0, 0, "t", "01", 1, 2024), ("a", 1, 300, 1, 1, 1, 1, 0, 0, "t", "01", 1, 2024),
+        ("b", None, 500, 1, 1, 1, 1, 0, 0, "t", "01", 1, 2024),
+    ], columns)
+    labelled = features.admission_candidates(rows, features.group_means(rows))
+    assert {r["id"]: r["admitted"] for r in labelled.collect()} == {None: 1, "a": 0, "b": 0}
+    assert labelled.count() == 3

@@ -111,3 +111,40 @@ def test_bundle_round_trip_through_csv_export(spark, small_dir, tmp_path):
         assert getattr(exported, name).count() == counts[name]
     codes = {r.code for r in exported.majors.collect()}
     assert codes == {r.code for r in stored.majors.collect()}
+
+
+def test_payload_bodies_are_strict_json_with_lenient_numbers(spark):
+    """Bodies made up for the test: quoted and fractional numbers, text after the value, a cut-off body."""
+    import datetime as dt
+
+    from admitlens.sources import payloads
+
+    record = '{"code":"0000","data":[{"id":"%s","school_id":%s,"total":%s}]}'
+    bodies = [record % ("a", 7, '"300"'), record % ("b", '"8"', "300.0"), record % ("c", 9, 300) + " x",
+              record % ("d", 9, 300) + "," + record % ("e", 9, 300), (record % ("f", 9, 300))[:-3]]
+    at = dt.datetime(2024, 5, 1)
+    rows = [(i, 1, "school", 2024, at, body) for i, body in enumerate(bodies)]
+    landed = spark.createDataFrame(
+        rows, "fetch_id long, school_id int, school_name string, request_year int, fetched_at timestamp, body string"
+    )
+    got = payloads.parse_score_payloads(landed).select("id", "school_id", "total").collect()
+    assert sorted(map(tuple, got)) == [("a", 7, 300), ("b", 8, 300)]
+
+    school = '{"code":"0000","data":{"total":%s,"data":[{"school_id":%s,"is_985":%s}]}}'
+    pages = [school % ('"1"', '"7"', '"1"'), school % (1, 8.0, 0), school % (1, 9, 1) + " x"]
+    landed = spark.createDataFrame([(i, 1, 20, at, b) for i, b in enumerate(pages)],
+                                   "fetch_id long, page int, page_size int, fetched_at timestamp, body string")
+    got = payloads.parse_school_payloads(landed).select("school_id", "is_985").collect()
+    assert sorted(map(tuple, got)) == [(7, "是"), (8, "否")]
+
+
+def test_fingerprint_changes_with_a_file(spark, tmp_path):
+    from admitlens.sources.store import fingerprint
+
+    (tmp_path / "part").mkdir()
+    (tmp_path / "part" / "a").write_text("1")
+    before = fingerprint(spark, [str(tmp_path)])
+    assert fingerprint(spark, [str(tmp_path)]) == before
+    (tmp_path / "part" / "a").write_text("12")
+    assert fingerprint(spark, [str(tmp_path)]) != before
+    assert fingerprint(spark, [str(tmp_path / "none")]) != before
