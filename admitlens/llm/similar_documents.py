@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -387,16 +388,44 @@ def _rare_first(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(emit, "key long, node long").distinct()
 
 
-def _facing(keys: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key but no component."""
+def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Plausible pairs across components among the nodes of each key; rows come sorted by key."""
+    found: set[tuple[int, int]] = set()
+
+    def settle(group: list[tuple]) -> None:
+        group.sort()
+        for k, (n, node, label, width, sketch) in enumerate(group):
+            for m, other, other_label, bits, against in islice(group, k + 1, None):
+                if 4 * m > 5 * n:
+                    break
+                if label != other_label:
+                    while bits > width:
+                        bits //= 2
+                        against = (against ^ against >> bits) & ((1 << bits) - 1)
+                    if DIFFERENCE * (sketch ^ against).bit_count() <= n + m:
+                        found.add((min(node, other), max(node, other)))
+
+    now, group = None, []
+    for batch in batches:
+        for key, node, label, n, sketch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if key != now:
+                settle(group)
+                now, group = key, []
+            group.append((n, node, label, 8 * len(sketch), int.from_bytes(sketch, "little")))
+    settle(group)
+    pairs = sorted(found)
+    yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _facing(keys: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a key but no component and pass the sketch filter."""
     crowd = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    labelled = keys.join(crowd, "key").join(labels, "node", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")), "set-open")
-    other = labelled.select("key", F.col("label").alias("other")).distinct()
-    left = labelled.join(other, "key").where("label < other")
-    right = labelled.select("key", F.col("label").alias("other"), F.col("node").alias("partner"))
-    met = left.join(right, ["key", "other"])
-    return met.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
+    sketched = nodes.select("node", "n_shingles", "sketch")
+    rows = keys.join(crowd, "key").join(labels, "node", "left").join(sketched, "node").select(
+        "key", "node", F.coalesce("label", "node").alias("label"), "n_shingles", "sketch"
+    )
+    pairs = rows.repartition("key").sortWithinPartitions("key").mapInArrow(_compare_groups, "a long, b long")
+    return pairs.distinct()
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -425,8 +454,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     labels = materialize(components(links), "set-labels")
     members = met.where("key is not null").select("key", F.col("a").alias("node"), F.col("b").alias("room"))
     keys = materialize(_rare_first(verifier.texts(_open_nodes(members, labels))), "set-rare")
-    untried = _facing(keys, labels).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.union(verifier.similar(verifier.plausible(untried)))
+    untried = _facing(keys, labels, nodes).join(pairs, ["a", "b"], "left_anti")
+    links = links.union(verifier.similar(materialize(untried, "set-untried")))
     labels = components(links)
 
     named = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"))
