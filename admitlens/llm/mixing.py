@@ -15,10 +15,12 @@ many tasks, and the same rows always give the same mix.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import broadcast_if_small, documents, materialize, word_array
+from admitlens.llm.tables import broadcast_if_small, documents, materialize
+from admitlens.llm.words import count_words
 
 WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating; NULL comes last
 SHARE = 1.5  # words of the mix per word of the input
@@ -31,11 +33,19 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    size = F.size(word_array(F.col("text"))).cast("long")
+def with_sizes(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``size``, the number of words of its text (NULL: 0)."""
+
+    @F.arrow_udf("long")
+    def words(text: pa.Array) -> pa.Array:
+        return pa.array(count_words(text))
+
+    return docs.withColumn("size", words("text"))
+
+
+def _placed(sized: DataFrame) -> DataFrame:
     return (
-        docs.withColumn("size", size)
-        .withColumn("_source", _source_key(F.col("source")))
+        sized.withColumn("_source", _source_key(F.col("source")))
         .withColumn("_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
         .withColumn("_cell", F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int"))
     )
@@ -84,16 +94,15 @@ def source_targets(sources: DataFrame, weights: tuple = WEIGHTS, share: float =
     return weighed.withColumn("target", F.least(F.lit(level) * F.col("weight"), limit).cast("double"))
 
 
-def plan_mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES,
-             seed: int = 0) -> DataFrame:
-    """``docs`` with ``size`` (words), ``source_size``, ``target`` and ``copies``.
+def plan_copies(sized: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES,
+                seed: int = 0) -> DataFrame:
+    """Rows of (doc_id, source, size) and more columns with ``source_size``, ``target`` and ``copies``.
 
-    NULL texts have size 0.  Rows without a source form the last source.  No
-    row is emitted more than ``most`` times.  Input columns of these names are
-    replaced.
+    Rows without a source form the last source.  No row is emitted more than
+    ``most`` times.  Input columns of the added names are replaced.
     """
     keys = ["_source", "_class", "_cell"]
-    sized = _sized(docs)
+    sized = _placed(sized)
     cells = materialize(sized.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("size").alias("words")), "mix-cells")
     sources = cells.groupBy("_source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sources, weights, share, most)
@@ -120,15 +129,24 @@ def plan_mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, mo
     )
 
 
+def plan_mix(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with ``size`` (words of the text; NULL has none), ``source_size``, ``target`` and ``copies``.
+
+    Input columns of these names are replaced.
+    """
+    return plan_copies(with_sizes(docs), **settings)
+
+
 def mix(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the plan says, with its own columns."""
     own = docs.columns
     packed = docs.select(F.struct(*[docs[c] for c in own]).alias("row"), "doc_id", "text", "source")
-    planned = plan_mix(packed, **settings).where("copies > 0")
+    planned = plan_copies(with_sizes(packed).drop("text"), **settings).where("copies > 0")
     return planned.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
-    planned = plan_mix(documents(spark, data_dir).select("doc_id", "text", "source"))
+    sized = with_sizes(documents(spark, data_dir)).select("doc_id", "source", "size")
+    planned = plan_copies(materialize(sized, "mix-sizes"))
     return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -103,6 +103,24 @@ def split_words(column: pa.Array, lower: bool = True) -> Words:
     return Words(len(column), row, start, end, mix(value + (end - start).astype(U64)), data)
 
 
+def count_words(column: pa.Array) -> np.ndarray:
+    """Number of words of every text of a string column, without hashing them."""
+    total = np.zeros(len(column), np.int64)
+    for first, texts in runs(column):
+        offsets = _offsets(texts).astype(np.int64)
+        if offsets[-1] == offsets[0]:
+            continue
+        inside = ~_SPACE[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+        offsets -= offsets[0]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        filled = offsets[:-1][offsets[1:] > offsets[:-1]]
+        begins[filled] = inside[filled]
+        sums = np.concatenate([np.zeros(1, np.int64), np.cumsum(begins)])
+        total[first : first + len(texts)] = sums[offsets[1:]] - sums[offsets[:-1]]
+    return total
+
+
 def ragged_index(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """start[0], start[0] + 1, .. (length[0] of them), start[1], .. as one array."""
     total = int(length.sum())

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from admitlens.llm import (
@@ -25,6 +26,7 @@ from admitlens.llm import (
     quality_rules,
     similar_documents,
 )
+from admitlens.llm.words import count_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -244,3 +246,12 @@ def test_pipeline_stages_keep_document_columns(spark):
         stage = corpus_pipeline.materialize(step(spark, stage, ""), name)
         assert stage.columns == corpus_pipeline.COLUMNS and stage.count() > 0
     assert before > 0 and corpus_pipeline.STAGES[-1][1](spark, stage, "").count() >= stage.count()
+
+
+def test_word_counts_equal_pattern_matches():
+    draw = random.Random(1)
+    for _ in range(200):
+        texts = [None if draw.random() < 0.1 else "".join(draw.choice("ab é\n\t ") for _ in range(draw.randint(0, 12)))
+                 for _ in range(draw.randint(0, 9))]
+        column = pa.array(["one more", *texts], pa.string()).slice(1)
+        assert count_words(column).tolist() == [len(WORD.findall(t or "")) for t in texts]
