@@ -149,3 +149,55 @@ def approx_snapshot_ids(score_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(F.trim("id"), rsd).alias("_approx"),
     ).select("snapshot", "rows", F.least("_approx", "rows").alias("approx_ids"))
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Records that differ between two clean score tables, matched by id (NULL ids are left out).
+
+    ``changed_columns`` names the differing columns in alphabetical order; it
+    is empty for added and removed records.
+    """
+    names = sorted(c for c in schemas.SCORE_COLUMN_NAMES if c != "id")
+
+    def side(scores: DataFrame, name: str) -> DataFrame:
+        return scores.where("id is not null").select("id", F.struct(*names).alias(name))
+
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in names]),
+        lambda c: c.isNotNull(),
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    compared = side(old, "old").join(side(new, "new"), "id", "full").select(
+        "id", change.alias("change"), differing.alias("differing"),
+        F.col("old.total").alias("old_total"), F.col("new.total").alias("new_total"),
+    )
+    changed = F.when(F.col("change") == "changed", F.col("differing")).otherwise(F.array().cast("array<string>"))
+    return compared.where("change != 'changed' or size(differing) > 0").select(
+        "id", "change", changed.alias("changed_columns"), "old_total", "new_total"
+    )
+
+
+def request_coverage(requests: DataFrame, schools: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per month and kind of request: shares with a known school, with score history, and with both.
+
+    ``requests`` holds (kind, school_id, code, requested_at).  Requests for the
+    same school and major are counted before they are joined.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    asked = requests.groupBy(
+        F.trunc(day, "month").alias("month"), "kind", "school_id", F.trim("code").alias("code")
+    ).agg(F.count("*").alias("n"))
+    known = schools.select("school_id", F.lit(1).alias("known"))
+    history = scores.where("code != ''").select("school_id", "code").distinct().withColumn("history", F.lit(1))
+    joined = asked.join(known, "school_id", "left").join(history, ["school_id", "code"], "left")
+
+    def share(flag):
+        return F.sum(F.when(flag, F.col("n")).otherwise(0)) / F.sum("n")
+
+    has_school, has_history = F.col("known").isNotNull(), F.col("history").isNotNull()
+    return joined.groupBy("month", "kind").agg(
+        F.sum("n").alias("requests"),
+        share(has_school).alias("known_share"),
+        share(has_history).alias("history_share"),
+        share(has_school & has_history).alias("covered_share"),
+    )

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.operators import cleaning, views
+from admitlens import schemas
+from admitlens.operators import cleaning, quality, views
 from admitlens.operators.joins import bounded_broadcast
 from admitlens.plans.context import Sources
 from admitlens.sources import csv_io, payloads, snapshots
@@ -50,6 +51,29 @@ def ingest_scores(spark: SparkSession, data_dir: str, store: TableStore | None =
     return _store(spark, store).write_and_read(CLEAN_SCORES, scores, partition_by=["year"])
 
 
+def clean_csv_folder(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Clean the newest school list and full score snapshot of a folder of crawled CSV files.
+
+    Publishes the clean schools, scores and majors and returns the scores with
+    their school's attributes.  Raises FileNotFoundError if a snapshot is missing.
+    """
+    store = _store(spark, store)
+    raw_schools = csv_io.scan_snapshot(spark, folder, snapshots.KIND_SCHOOLS, schemas.RAW_SCHOOL_ROWS.names)
+    raw_scores = csv_io.scan_snapshot(spark, folder, snapshots.KIND_SCORES, schemas.RAW_SCORE_ROWS.names)
+    schools = store.write_and_read(CLEAN_SCHOOLS, cleaning.clean_schools(raw_schools))
+    scores = store.write_and_read(CLEAN_SCORES, cleaning.clean_scores(raw_scores), partition_by=["year"])
+    store.publish(CLEAN_MAJORS, cleaning.clean_majors(raw_scores))
+    return views.enrich_scores(scores, bounded_broadcast(schools))
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that are new, gone or changed in the newest full snapshot against the one before it."""
+    rows = Sources(spark, data_dir).score_rows
+    newest = [*snapshots.newest_names(rows, snapshots.KIND_SCORES, 2), None, None]
+    new, old = (cleaning.clean_scores(rows.where(F.col("snapshot") == F.lit(name))) for name in newest[:2])
+    return quality.snapshot_changes(old, new)
+
+
 def clean_majors(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Majors dimension derived from the newest full snapshot, published as a table."""
     return _store(spark, store).write_and_read(CLEAN_MAJORS, Sources(spark, data_dir).majors)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admitlens.ml import scoring
+from admitlens.operators import quality
 from admitlens.plans.context import Sources
 
 
@@ -23,3 +25,13 @@ def latest_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance requests with four subject scores derived from a lone total."""
     return scoring.split_total(Sources(spark, data_dir).chance_requests)
+
+
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly shares of requests whose school is known and whose school and major have history."""
+    src = Sources(spark, data_dir)
+    columns = ["school_id", "code", "requested_at"]
+    requests = src.line_requests.select(F.lit("line").alias("kind"), *columns).unionByName(
+        src.chance_requests.select(F.lit("chance").alias("kind"), *columns)
+    )
+    return quality.request_coverage(requests, src.schools_dim, src.scores)

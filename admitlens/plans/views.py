@@ -101,6 +101,11 @@ def line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.line_changes(Sources(spark, data_dir).admission_lines)
 
 
+def line_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the minimum line of each school and major has spread over the years."""
+    return trends.line_volatility(Sources(spark, data_dir).scores)
+
+
 def school_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school and crawl year: records, distinct majors and share of rows with all four subjects."""
     src = Sources(spark, data_dir)

@@ -104,6 +104,14 @@ def latest_snapshot_rows(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("snapshot") == F.lit(latest.snapshot))
 
 
+def newest_names(rows: DataFrame, kind: str, count: int) -> list[str]:
+    """The ``count`` newest snapshot names of ``kind``, newest first."""
+    pattern = SNAPSHOT_PATTERNS[kind]
+    names = rows.where(F.col("snapshot").rlike(pattern)).select("snapshot").distinct()
+    newest = names.orderBy(F.regexp_extract("snapshot", pattern, 1).desc()).limit(count)
+    return [r.snapshot for r in newest.collect()]
+
+
 def latest_snapshot_path(spark, folder: str, kind: str) -> str:
     """Path of the newest snapshot of ``kind`` in ``folder`` (files or part directories).
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from admitlens.plans.context import Sources
@@ -148,3 +149,41 @@ def test_fingerprint_changes_with_a_file(spark, tmp_path):
     (tmp_path / "part" / "a").write_text("12")
     assert fingerprint(spark, [str(tmp_path)]) != before
     assert fingerprint(spark, [str(tmp_path / "none")]) != before
+
+
+def test_newest_csv_snapshots_of_a_folder_are_cleaned(spark, tmp_path):
+    """Crawled files made up for the test: byte order mark, quotes, line breaks, own column order, repeated ids."""
+    from admitlens.plans import ingest
+
+    def put(name, text):
+        (tmp_path / name).write_text(text, encoding="utf-8-sig")
+
+    put("school_list_20240101000000.csv", "school_id,school_name\n7,Old\n")
+    with pytest.raises(FileNotFoundError):
+        ingest.clean_csv_folder(spark, str(tmp_path))
+    put("school_list_20240201000000.csv", "school_name,school_id,is_985,is_211\n First ,7.0,是,是\nNew,7,否,是\n")
+    put("admission_scores_full_20240301000000.csv",
+        'total,id,school_id,code,note,year\n300,a,7,0101,old,2023\n'
+        '360.0, a ,7,0101," said ""yes"",\nthen left ",2024\n0,b,7,0101,,2024\n310,c,8,,"",2024\n')
+    put("admission_scores_full_20240201000000.csv", "id,total\nz,400\n")
+    put("admission_scores_temp_9_20250301000000.csv", "id,total\ny,400\n")
+    got = {r.id: r for r in ingest.clean_csv_folder(spark, str(tmp_path)).collect()}
+    assert set(got) == {"a", "c"}
+    assert (got["a"].total, got["a"].note) == (360, ' said "yes",\nthen left ')
+    assert (got["a"].school_full_name, got["a"].is_985, got["a"].school_type) == ("New", 0, "211")
+    assert (got["c"].note, got["c"].code, got["c"].school_full_name) == (None, "", None)
+
+
+def test_snapshot_changes_name_the_differing_columns(spark):
+    from admitlens import schemas
+    from admitlens.operators import quality
+
+    def table(*records):
+        rows = [tuple(r.get(c) for c in schemas.SCORE_COLUMN_NAMES) for r in records]
+        return spark.createDataFrame(rows, schemas.CLEAN_SCORES)
+
+    old = table({"id": "a", "total": 300, "year": 2023}, {"id": "b", "total": 310}, {"id": "c", "total": 320}, {"total": 1})
+    new = table({"id": "a", "total": 301, "code": "01", "year": 2023}, {"id": "b", "total": 310}, {"id": "d", "total": 330})
+    got = {tuple(r[:2]): (list(r[2]), r[3], r[4]) for r in quality.snapshot_changes(old, new).collect()}
+    assert got == {("a", "changed"): (["code", "total"], 300, 301), ("c", "removed"): ([], 320, None),
+                   ("d", "added"): ([], None, 330)}
