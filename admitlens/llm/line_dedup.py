@@ -1,10 +1,15 @@
-"""Removal of passages that repeat across a corpus, found by overlapping three-line windows.
-
-Every three consecutive non-blank lines of a text form a window.  A window's
-first occurrence in (doc_id, line) order stays; the lines of its later
-occurrences go.  Overlapping windows of a longer passage cover it completely,
-so the covered lines of a text are merged before they are cut out.  Only
-window hashes and line numbers are grouped; each text is joined once.
+"""Removal of passages that repeat across a corpus, found by overlapping windows of words and of lines.
+
+A passage repeats if it has 50 words, wherever lines break, or three non-blank
+lines.  Every such window of a text counts.  A window's first occurrence in
+(doc_id, position) order stays; what its later occurrences cover goes.
+Overlapping windows of a longer passage cover it completely, so the covered
+spans of a text are merged before they are cut out.
+
+Most windows of 50 words occur once and are never listed.  Each has an anchor,
+the nine-word shingle of least hash in it, which neighbouring windows share.
+Equal windows have equal anchors, so only windows around an anchor that occurs
+at several places can repeat.
 """
 
 from __future__ import annotations
@@ -12,75 +17,187 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import documents, has_word, let, materialize
+from admitlens.llm.tables import SPACE_RUN, broadcast_if_small, documents, has_word, let, materialize, word_array
 
 WINDOW_LINES = 3
+WINDOW_WORDS = 50
+# Shingles of nine words; a window has 42 of them, whose least is found in steps of 7 and 6.
+SHINGLE_STEP = 3
+LEAST_STEPS = (7, 6)
+SHINGLES = LEAST_STEPS[0] * LEAST_STEPS[1]
+# Low bits of a ranked shingle that hold its position; a text has fewer than 2**30 words.
+PLACE = (1 << 30) - 1
+# Between a word and the white space after it.
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
-def _windows(text: Column) -> Column:
-    """Array of (first line, last line, hash) of the windows of a text; line numbers count from 0."""
+def _line_windows(text: Column) -> Column:
+    """Array of (first, last, hash) of the line windows of a text; non-blank lines count from 0."""
 
     def of_lines(lines: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(lines) - WINDOW_LINES)
         return F.transform(
-            starts,
+            F.sequence(F.lit(0), F.size(lines) - WINDOW_LINES),
             lambda i: F.struct(
-                F.get(lines, i)["at"].alias("first"),
-                F.get(lines, i + WINDOW_LINES - 1)["at"].alias("last"),
-                F.xxhash64(*[F.get(lines, i + k)["line"] for k in range(WINDOW_LINES)]).alias("hash"),
+                i.alias("first"),
+                (i + WINDOW_LINES - 1).alias("last"),
+                F.xxhash64(*[F.get(lines, i + k) for k in range(WINDOW_LINES)]).alias("hash"),
             ),
         )
 
-    numbered = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("line")))
-    filled = F.filter(numbered, lambda x: has_word(x["line"]))
-    return let(filled, lambda x: F.when(F.size(x) >= WINDOW_LINES, of_lines(x)))
+    return let(F.filter(F.split(text, "\n"), has_word), lambda x: F.when(F.size(x) >= WINDOW_LINES, of_lines(x)))
+
+
+def _anchors(text: Column) -> Column:
+    """Array of (at, hash) of the anchors of all word windows of a text; words count from 0."""
+
+    def every(values: Column, count: Column, body) -> Column:
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda i: body(i, values))
+
+    def of_words(words: Column) -> Column:
+        n = F.size(words)
+        short = every(words, n - SHINGLE_STEP + 1, lambda i, x: F.xxhash64(*[F.get(x, i + k) for k in range(SHINGLE_STEP)]))
+
+        def of_shingles(shingles: Column) -> Column:
+            ranked = F.transform(shingles, lambda h, i: h.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long")))
+            some, steps = LEAST_STEPS
+            part = let(ranked, lambda r: every(r, F.size(r) - some + 1, lambda i, x: F.least(*[F.get(x, i + k) for k in range(some)])))
+            least = let(part, lambda r: every(
+                r, n - WINDOW_WORDS + 1, lambda i, x: F.least(*[F.get(x, i + some * k) for k in range(steps)])))
+            places = F.transform(F.array_distinct(least), lambda r: r.bitwiseAND(F.lit(PLACE)).cast("int"))
+            return F.transform(places, lambda p: F.struct(p.alias("at"), F.get(shingles, p).alias("hash")))
+
+        long = let(short, lambda s: every(s, n - 3 * SHINGLE_STEP + 1, lambda i, x: F.xxhash64(
+            F.get(x, i), F.get(x, i + SHINGLE_STEP), F.get(x, i + 2 * SHINGLE_STEP))))
+        return let(long, of_shingles)
 
+    return let(word_array(text), lambda w: F.when(F.size(w) >= WINDOW_WORDS, of_words(w)))
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, covered): the line numbers of each text that a later occurrence of a window covers.
 
-    Rows of equal ``doc_id`` count as one document; a NULL id is an id of its own.
+def _word_windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, first, last, hash) of the word windows around anchors that occur at several places."""
+    anchors = materialize(docs.select("doc_id", F.explode(_anchors(F.col("text"))).alias("a")).select("doc_id", "a.*"),
+                          "passage-anchors")
+    place = F.struct("doc_id", "at")
+    several = anchors.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("not a <=> b")
+    around = materialize(
+        anchors.join(several.select("hash"), "hash").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_at")),
+        "passage-places",
+    )
+    # Other texts need not be moved to meet their anchors.
+    ids = broadcast_if_small(around.select("_id"))
+    some = docs.select("doc_id", "text").join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+    joined = some.join(around, some["doc_id"].eqNullSafe(around["_id"]))
+
+    def of_words(words: Column) -> Column:
+        last = F.size(words) - WINDOW_WORDS
+        near = F.transform("_at", lambda p: F.sequence(F.greatest(p - SHINGLES + 1, F.lit(0)), F.least(p, last)))
+        return F.transform(F.array_distinct(F.flatten(near)), lambda i: F.struct(
+            i.alias("first"), (i + WINDOW_WORDS - 1).alias("last"), F.xxhash64(F.slice(words, i + 1, WINDOW_WORDS)).alias("hash")))
+
+    windows = let(word_array(F.col("text")), lambda w: F.when(F.size(w) >= WINDOW_WORDS, of_words(w)))
+    return joined.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.*")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, covered): what later occurrences of windows cover in each text, as (lines, first, last).
+
+    ``first`` and ``last`` number non-blank lines if ``lines`` is true, else
+    words.  Rows of equal ``doc_id`` count as one document; a NULL id is an id
+    of its own.
     """
+    by_line = docs.select("doc_id", F.explode(_line_windows(F.col("text"))).alias("w")).select("doc_id", "w.*")
     windows = materialize(
-        docs.select("doc_id", F.explode(_windows(F.col("text"))).alias("w")).select("doc_id", "w.*"), "line-windows"
+        by_line.withColumn("lines", F.lit(True)).union(_word_windows(docs).withColumn("lines", F.lit(False))),
+        "passage-windows",
     )
     place = F.struct("doc_id", "first")
     repeated = materialize(
         windows.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
         .where(~F.col("kept").eqNullSafe(F.col("latest"))).select("hash", "kept"),
-        "line-repeats",
+        "passage-repeats",
     )
     later = windows.join(repeated, "hash").where(~place.eqNullSafe(F.col("kept")))
-    # Partial sets are merged map-side; one text has at most as many entries as lines.
-    spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
-    return spans.select("doc_id", covered.alias("covered"))
+    # An occurrence that overlaps the first one leaves it whole.
+    free = F.when(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")), F.col("kept.first") + F.col("last") - F.col("first") + 1)
+    span = F.struct("lines", F.greatest("first", free).alias("first"), "last")
+    # Partial sets are merged map-side; one text has at most as many entries as lines and words.
+    return later.groupBy("doc_id").agg(F.collect_set(span).alias("covered"))
+
+
+def _merged(spans: Column) -> Column:
+    """Disjoint (start, end) that cover the same as ``spans``, in order; the first one starts at 0 and may be empty."""
+    kind = "array<struct<start:int,end:int>>"
+
+    def add(done: Column, x: Column) -> Column:
+        now = F.struct(done["start"].alias("start"), done["end"].alias("end"))
+        touches = x["start"] <= done["end"]
+        return F.struct(
+            F.when(touches, done["closed"]).otherwise(F.concat(done["closed"], F.array(now))).alias("closed"),
+            F.when(touches, done["start"]).otherwise(x["start"]).alias("start"),
+            F.greatest(done["end"], x["end"]).alias("end"),
+        )
+
+    none = F.struct(F.array().cast(kind).alias("closed"), F.lit(0).alias("start"), F.lit(0).alias("end"))
+    return F.aggregate(F.array_sort(spans), none, add, lambda x: F.concat(
+        x["closed"], F.array(F.struct(x["start"].alias("start"), x["end"].alias("end")))))
+
+
+def _cut(text: Column, covered: Column) -> Column:
+    """(text, lines): ``text`` without what is covered, and how many of its lines lost words."""
+
+    def of_pieces(pieces: Column) -> Column:  # every word with the white space before it
+        n = F.size(pieces)
+        begins = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | F.get(pieces, i).contains("\n"))
+
+        def of_lines(line: Column) -> Column:
+            def end(k: Column) -> Column:
+                return F.coalesce(F.get(line, k + 1), n)
+
+            spans = F.transform(covered, lambda c: F.struct(
+                F.when(c["lines"], F.get(line, c["first"])).otherwise(c["first"]).alias("start"),
+                F.when(c["lines"], end(c["last"])).otherwise(c["last"] + 1).alias("end")))
+
+            def of_spans(cuts: Column) -> Column:
+                def rest(cut: Column, k: Column) -> Column:
+                    until = F.coalesce(F.get(cuts, k + 1)["start"], n)
+                    kept = F.array_join(F.slice(pieces, cut["end"] + 1, until - cut["end"]), "")
+                    bare = F.regexp_replace(kept, "^" + SPACE_RUN, "")
+                    broken = F.get(pieces, cut["start"]).contains("\n") & ~F.get(pieces, cut["end"]).contains("\n")
+                    return F.when(cut["end"] == 0, kept).when(cut["start"] == 0, bare).when(
+                        broken, F.concat(F.lit("\n"), bare)).otherwise(kept)
+
+                touched = F.filter(F.transform(line, lambda a, k: F.struct(a.alias("a"), end(k).alias("b"))), lambda x: F.exists(
+                    cuts, lambda c: (c["start"] < x["b"]) & (c["end"] > x["a"])))
+                return F.struct(F.array_join(F.transform(cuts, rest), "").alias("text"), F.size(touched).alias("lines"))
+
+            return let(_merged(spans), of_spans)
+
+        return let(begins, of_lines)
+
+    return let(F.split(text, WORD_END), of_pieces)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut from ``text``, and ``removed_lines``.
 
-    NULL texts and texts of fewer than three non-blank lines stay as they are.
-    A text that consists of repeats only becomes empty.  An input column named
-    ``removed_lines`` is replaced.
+    ``removed_lines`` counts the lines that lost words, be it all or some.  NULL
+    texts and texts of fewer than three non-blank lines and 50 words stay as
+    they are.  A text that consists of repeats only becomes empty.  An input
+    column named ``removed_lines`` is replaced.
     """
     own = [c for c in docs.columns if c != "removed_lines"]
-    covered = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("covered").alias("_covered"))
+    covered = repeated_passages(docs).select(F.col("doc_id").alias("_id"), F.col("covered").alias("_covered"))
     joined = docs.join(covered, docs["doc_id"].eqNullSafe(covered["_id"]), "left")
-
-    def without(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
-        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-
-    text = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), without))
-    removed = F.coalesce(F.size("_covered"), F.lit(0)).cast("long")
-    return joined.select(
-        *[text.alias(c) if c == "text" else docs[c] for c in own],
-        F.when(F.col("_covered").isNull(), F.lit(0).cast("long")).otherwise(removed).alias("removed_lines"),
+    left = joined.select(*[docs[c] for c in own], F.when(
+        F.col("_covered").isNotNull() & docs["text"].isNotNull(), _cut(docs["text"], F.col("_covered"))).alias("_left"))
+    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.col("_left.text"))
+    return left.select(
+        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in own],
+        F.coalesce("_left.lines", F.lit(0)).cast("long").alias("removed_lines"),
     )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its text after line deduplication."""
+    """Every document with its text after removal of repeated passages."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "removed_lines", F.length("text").cast("long").alias("n_chars"), "text")

@@ -102,6 +102,31 @@ def test_line_dedup_keeps_first_occurrences(spark):
     assert got[4] == ("first line\nsecond line", 0) and got[5] == (None, 0) and got[6] == ("", 0)
 
 
+def test_dedup_finds_passages_inside_lines(spark):
+    """All repeated runs of 50 words go, whatever lines they lie in; the first occurrence stays whole."""
+    draw = random.Random(3)
+    shared = [prose(900 + k, n, 10**6) for k, n in enumerate((50, 63, 49, 140))]
+    texts = []
+    for i in range(40):
+        words = prose(i, draw.randint(0, 80), 10**6) + draw.choice(shared) + prose(100 + i, draw.randint(0, 30), 10**6)
+        texts.append("".join(w + draw.choice(["  ", " ", " ", " "]) for w in words).strip())
+    texts += ["again " * 120, f"head\n{' '.join(shared[0])} tail"]
+    seen, want = {}, []
+    for i, words in enumerate(map(str.split, texts)):
+        gone = set()
+        for at in range(len(words) - 49):
+            doc, first = seen.setdefault(tuple(words[at : at + 50]), (i, at))
+            if (doc, first) != (i, at):
+                gone.update(range(max(at, first + 50) if doc == i else at, at + 50))
+        want.append([w for k, w in enumerate(words) if k not in gone])
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in line_dedup.remove_repeats(frame).collect()}
+    assert [got[i]["text"].split() for i in range(len(texts))] == want
+    assert [got[i]["removed_lines"] > 0 for i in range(len(texts))] == [
+        len(w) < len(t.split()) for w, t in zip(want, texts, strict=True)]
+    assert got[len(texts) - 1]["text"] == "head\ntail"
+
+
 def test_mix_follows_targets(spark):
     draw = random.Random(5)
     rows = [(i, "x " * draw.randint(0, 60), ["a", "b", "c", None][min(i % 7, 3)]) for i in range(4000)]
