@@ -206,11 +206,13 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Gives rows (NULL, a, b), pairs to compare, and (key, node, room), the
     members of keys with three nodes or more.  Of keys seen so far only the
-    first node is carried on, so a frequent key takes no more memory.
+    first node is carried on, so a frequent key takes no more memory.  In a
+    partition of several blocks a key's nodes may come in different ones: members
+    of keys with two nodes are given too, maybe repeatedly, with -1 - room.
     """
     kept = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int16)]
 
-    def settle(key: np.ndarray, node: np.ndarray, room: np.ndarray):
+    def settle(key: np.ndarray, node: np.ndarray, room: np.ndarray, parted: bool):
         order = np.lexsort((node, key))
         key, node, room = key[order], node[order], room[order]
         fresh = np.ones(len(key), bool)
@@ -224,10 +226,11 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a = np.concatenate([node[heads[group[later]]], node[later - 1]])
         b = np.concatenate([node[later], node[later]])
         pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).group_by(["a", "b"], use_threads=False).aggregate([])
-        many = np.bincount(group, minlength=len(heads))[group] > 2 if len(key) else first
+        many = np.bincount(group, minlength=len(heads))[group] > (1 if parted else 2) if len(key) else first
+        given = room[many].astype(np.int64)
         out = pa.concat_tables([
             pairs.add_column(0, "key", pa.nulls(len(pairs), pa.int64())),
-            pa.table({"key": key[many], "a": node[many], "b": room[many].astype(np.int64)}),
+            pa.table({"key": key[many], "a": node[many], "b": -1 - given if parted else given}),
         ])
         return [key[heads], node[heads], room[heads]], out.to_batches()
 
@@ -235,15 +238,23 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return [np.concatenate([old, *(x.column(i).to_numpy() for x in waiting)]) for i, old in enumerate(kept)]
 
     waiting: list[pa.RecordBatch] = []
-    rows = 0
+    rows, parted = 0, False
     for batch in batches:
         waiting.append(batch)
         rows += batch.num_rows
         if rows > PARTITION_KEYS * 2:
-            kept, out = settle(*joined(waiting))
+            parted = True
+            kept, out = settle(*joined(waiting), parted)
             yield from out
             waiting, rows = [], 0
-    yield from settle(*joined(waiting))[1]
+    yield from settle(*joined(waiting), parted)[1]
+
+
+def _members(met: DataFrame) -> DataFrame:
+    """(key, node, room), each once, of the keys that ``_meet`` gives members of."""
+    rows = met.where("key is not null").select("key", F.col("a").alias("node"), F.col("b").alias("room"))
+    parted = rows.where("room < 0").select("key", "node", (-1 - F.col("room")).alias("room")).distinct()
+    return rows.where("room >= 0").union(parted)
 
 
 def meetings(docs: DataFrame, shingles_total: int) -> DataFrame:
@@ -345,7 +356,7 @@ def _open_nodes(members: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = materialize(labelled, "set-members")
     unsettled = (
         labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("l"), F.max("label").alias("m"))
-        .where("l != m").select("key", (F.col("n") > FREQUENT_NODES).alias("frequent"))
+        .where("n > 2 and l != m").select("key", (F.col("n") > FREQUENT_NODES).alias("frequent"))
     )
     per_band = (
         labelled.join(unsettled, "key").groupBy("node", F.pmod("key", F.lit(2)))
@@ -455,8 +466,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     labels = materialize(components(links), "set-labels")
     links = links.union(verifier.similar(materialize(_across(pairs, labels), "set-rest")))
     labels = materialize(components(links), "set-labels")
-    members = met.where("key is not null").select("key", F.col("a").alias("node"), F.col("b").alias("room"))
-    keys = materialize(_rare_first(verifier.texts(_open_nodes(members, labels))), "set-rare")
+    keys = materialize(_rare_first(verifier.texts(_open_nodes(_members(met), labels))), "set-rare")
     untried = _facing(keys, labels, nodes).join(pairs, ["a", "b"], "left_anti")
     links = links.union(verifier.similar(materialize(untried, "set-untried")))
     labels = components(links)

@@ -78,6 +78,27 @@ def test_similarity_join_equals_all_pairs(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in group if group[i] == i}
 
 
+def test_members_of_keys_met_in_several_blocks(spark, monkeypatch):
+    """However few rows a task holds at a time, all nodes of a key are compared or listed."""
+    monkeypatch.setattr(similar_documents, "PARTITION_KEYS", 3)
+    draw = random.Random(8)
+    rows = [(draw.randint(1, 12), draw.randint(1, 15)) for _ in range(60)] + [(20, 1), (21, 5), (21, 6), (21, 5)]
+    batches = [pa.RecordBatch.from_arrays(
+        [pa.array(x, t) for x, t in zip(zip(*rows[k : k + 2], strict=True), (pa.int64(), pa.int64()), strict=True)]
+        + [pa.array([n % 4 for _, n in rows[k : k + 2]], pa.int16())], ["key", "node", "room"]) for k in range(0, len(rows), 2)]
+    met = [tuple(r.values()) for b in similar_documents._meet(iter(batches)) for r in b.to_pylist()]
+    pairs = {(a, b) for key, a, b in met if key is None}
+    frame = spark.createDataFrame(met, "key long, a long, b long")
+    members = [tuple(r) for r in similar_documents._members(frame).collect()]
+    assert len(members) == len(set(members))
+    for key in {k for k, _ in rows}:
+        nodes = sorted({n for k, n in rows if k == key})
+        if len(nodes) > 2:
+            assert sorted(m for m in members if m[0] == key) == [(key, n, n % 4) for n in nodes]
+        elif len(nodes) == 2:
+            assert tuple(nodes) in pairs
+
+
 def test_quality_counts(docs):
     for r in quality_rules.rate_quality(docs).collect():
         words = WORD.findall(r["text"] or "")
