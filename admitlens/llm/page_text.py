@@ -31,19 +31,34 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements and class, id or role words of what is not part of an article.
-ASIDE_TAGS = set("nav footer aside form button select menu dialog head".split())
+ASIDE_TAGS = set("nav footer aside button select menu dialog head".split())
 ASIDE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                   "consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter "
                   "notice popup promo promotion related replies share sharing sidebar social sponsor sponsored "
                   "subscribe widget".split())
+# Words that tell where such a part is or how it is built, as in "site-footer".
+PLACE_WORDS = set("body bottom box left main right site top".split())
+# Discussions are often longer than the article.
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 ARTICLE_TAGS = {"article", "main"}
 
 
+def _aside_names(attributes: str) -> list[set[str]]:
+    """Words of each class, id or role name that says nothing but that an element is no part of an article.
+
+    "cookie-notice" does; "has-sidebar" tells of something else in the element.
+    """
+    names = [set(_WORD.findall(n)) for m in _NAMES.finditer(attributes) for n in "".join(filter(None, m.groups())).lower().split()]
+    return [n for n in names if n & ASIDE_WORDS and n <= ASIDE_WORDS | PLACE_WORDS]
+
+
 class _Page:
     """Nodes of a page in order; a node's descendants follow it up to ``last[node]``."""
 
     def __init__(self, source: str):
         self.tag, self.parent, self.last, self.skip = ["body"], [0], [0], [False]
+        self.doubtful: dict[int, bool] = {}  # asides by name or form; whether they may be long
+        self.articles: list[int] = []
         self.text: list[tuple[int, str]] = []  # (node, text); an empty text ends a block
         stack, at = [0], 0
         for mark in _MARKUP.finditer(source):
@@ -67,17 +82,43 @@ class _Page:
         self._add(stack[-1], source[at:])
         while stack:
             self.last[stack.pop()] = len(self.tag)
+        self._skip_doubtful()
+        self.text = [(node, html.unescape(text)) for node, text in self.text if not (text and self.skip[node])]
 
     def _add(self, node: int, text: str) -> None:
         if text and not self.skip[node]:
-            self.text.append((node, html.unescape(text)))
+            self.text.append((node, text))
+
+    def _skip_doubtful(self) -> None:
+        """Skip doubtful elements unless they hold an article or most of the page's text outside links."""
+        if not self.doubtful:
+            return
+        size = len(self.tag)
+        chars, linked, articles = [0] * size, [False] * size, [0] * size
+        for node in range(1, size):
+            linked[node] = self.tag[node] == "a" or linked[self.parent[node]]
+        for node, text in self.text:
+            chars[node] += 0 if linked[node] else len(text.strip())
+        for node in self.articles:
+            articles[self.parent[node]] += 1
+        for node in range(size - 1, 0, -1):
+            chars[self.parent[node]] += chars[node]
+            articles[self.parent[node]] += articles[node]
+        for node in range(1, size):
+            aside = node in self.doubtful and not articles[node] and (self.doubtful[node] or 2 * chars[node] <= chars[0])
+            self.skip[node] = self.skip[node] or self.skip[self.parent[node]] or aside
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
         parent = stack[-1]
-        words = {w for m in _NAMES.finditer(attributes) for w in _WORD.findall("".join(filter(None, m.groups())).lower())}
+        names = _aside_names(attributes)
         # A header inside an article holds its title.
         header = tag == "header" and not any(self.tag[n] in ARTICLE_TAGS for n in stack)
-        aside = tag in ASIDE_TAGS or header or (tag not in ARTICLE_TAGS and bool(words & ASIDE_WORDS))
+        aside = tag in ASIDE_TAGS or header
+        if tag in ARTICLE_TAGS:
+            if not names:  # single comments are often marked up as articles
+                self.articles.append(len(self.tag))
+        elif tag == "form" or names:
+            self.doubtful[len(self.tag)] = any(n & COMMENT_WORDS for n in names)
         stack.append(len(self.tag))
         self.tag.append(tag)
         self.parent.append(parent)

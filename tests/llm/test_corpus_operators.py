@@ -260,6 +260,18 @@ def test_page_text_is_the_article():
     assert page_text.main_text("") == "" and page_text.main_text("<p>") == ""
 
 
+def test_page_text_inside_wrappers_named_like_asides():
+    story = "".join(f"<p>Paragraph {k} of a story that is long enough to count as text.</p>" for k in range(4))
+    want = [f"Paragraph {k} of a story that is long enough to count as text." for k in range(4)]
+    side = '<div class="sidebar-left"><p>Most read today.</p></div>'
+    for opening in ('<div class="layout has-sidebar">', "<div class='no-comments'>", "<div id=widget>", "<form action=x>"):
+        for text in (story, f"<article>{story}</article>"):
+            assert page_text.main_text(f"<body>{opening}{text}</div></form>{side}</body>").split("\n") == want
+    thread = "".join(f'<article class="comment-body"><p>Comment {k}: {"so true " * 20}</p></article>' for k in range(9))
+    page = f'<main><article>{story}</article><section id="comments">{thread}</section></main>'
+    assert page_text.main_text(page).split("\n") == want
+
+
 def test_license_notices(spark):
     rows = [(1, "text before. Licensed under the Apache License,\nVersion 2.0. And after"), (2, "released under the mit license"),
             (3, "a license to drive under the bridge of the town"), (4, None), (5, "MIT License")]
