@@ -279,6 +279,27 @@ def test_license_notices(spark):
     assert {(r["doc_id"], r["license"]) for r in got} == {(1, "Apache-2.0"), (2, "MIT")}
 
 
+def test_license_versions_and_families(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} Public "
+           "License as published by\n * the Free Software Foundation; either version {} of the License, or (at your option) any "
+           "later version. You should have received a copy of the GNU General Public License along with this program.")
+    texts = {
+        "GPL-2.0": gnu.format("General", 2), "GPL-3.0": gnu.format("General", 3), "LGPL-2.1": gnu.format("Lesser General", 2.1),
+        "LGPL-3.0": gnu.format("Lesser General", 3), "AGPL-3.0": gnu.format("Affero General", 3),
+        "GPL": "Use it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+               "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                   "2.0 which is available at",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-SA-3.0": "It is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "CC-BY-4.0": "It is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((x, x) for x in texts)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     """No rows give no rows; input columns named like added ones do no harm."""
     empty = spark.createDataFrame([], SCHEMA)
