@@ -48,8 +48,6 @@ SKETCH_BITS = 1 << 15
 FREQUENT_NODES = 8
 # Hash classes of the table that ranks shingles from rare to frequent.
 RANK_CLASSES = 1 << 20
-# One in so many texts is counted for the ranking.  It decides how many keys are shared, never which links are found.
-RANK_TEXTS = 4
 
 
 class Layout(NamedTuple):
@@ -377,12 +375,11 @@ def _rare_first(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for _, texts in runs(batch.column("text")):
                 total += np.bincount((_sets(texts)[2] % U64(RANK_CLASSES)).astype(np.int64), minlength=RANK_CLASSES)
-        common = np.flatnonzero(total > 1)
-        yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(total[common])], ["class", "n"])
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["class", "n"])
 
     # At most one row per hash class reaches the driver.
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(RANK_TEXTS)) == 0)
-    counted = some.mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    counted = docs.mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(RANK_CLASSES, np.int32)
     frequency[counted.column("class").to_numpy()] = np.minimum(counted.column("n").to_numpy(), 1 << 30)
     shared = docs.sparkSession.sparkContext.broadcast(frequency)

@@ -99,6 +99,15 @@ def test_members_of_keys_met_in_several_blocks(spark, monkeypatch):
             assert tuple(nodes) in pairs
 
 
+def test_shared_passages_stay_out_of_the_rare_index(spark):
+    rows = []
+    for pair in range(6):
+        shared = prose(700 + pair, 12, 10**6)
+        rows += [(" ".join(prose(800 + 2 * pair + k, 30, 10**6) + shared),) for k in (0, 1)]
+    keys = similar_documents._rare_first(spark.createDataFrame(rows, "text string"))
+    assert keys.count() == keys.select("key").distinct().count() > 0
+
+
 def test_quality_counts(docs):
     for r in quality_rules.rate_quality(docs).collect():
         words = WORD.findall(r["text"] or "")
