@@ -29,10 +29,11 @@ LONGEST = 5
 TOP = 2000
 UNDETERMINED = "und"
 
-RUN_BYTES = 1 << 20
+ROW_CODES = 512  # word numbers in a stored row, up to the next end of a piece
+RUN_CODES = 1 << 17  # word numbers whose states are in memory at once
 TRIE_PHRASES = 1_000_000  # phrases in one trie; more phrases take more passes
 VOCABULARY = 4_000_000  # words whose numbers are broadcast at once; more words take more passes
-WAITING = 2_000_000  # counts a task keeps before it hands them on
+WAITING = 1_000_000  # counts a task keeps before it hands them on
 RANK_GROUPS = 64
 
 # Punctuation and line ends part pieces; they become line feeds before words are split.
@@ -66,7 +67,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in runs(batch.column("text").cast(pa.large_string()).fill_null(""), RUN_BYTES):
+            for first, part in runs(batch.column("text")):
                 own = batch.slice(first, len(part))
                 words, _ = _split(part)
                 _, at, n = np.unique(_keys(words, own.column("language").to_numpy()), return_index=True, return_counts=True)
@@ -129,7 +130,7 @@ def _encode(texts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
 
         def first_pass(batches: Iterator[pa.RecordBatch], number=number) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first, part in runs(batch.column("text").cast(pa.large_string()).fill_null(""), RUN_BYTES):
+                for first, part in runs(batch.column("text")):
                     words, opens = _split(part)
                     own = batch.slice(first, len(part)).column("language").to_numpy()
                     code = np.zeros(len(opens) + int(opens.sum()), np.int64)
@@ -138,8 +139,8 @@ def _encode(texts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
 
         def next_pass(batches: Iterator[pa.RecordBatch], number=number) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for codes in batch.column("codes"):
-                    yield _listed(number(codes.values.to_numpy()))
+                for codes in _code_runs(batch.column("codes")):
+                    yield _listed(number(codes))
 
         source, work = (texts.select("language", "text"), first_pass) if coded is None else (coded, next_pass)
         coded = materialize(source.mapInArrow(work, "codes array<long>"), "word-numbers")
@@ -147,7 +148,21 @@ def _encode(texts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
 
 
 def _listed(codes: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(codes)], pa.int32()), pa.array(codes))], ["codes"])
+    """Rows of about ``ROW_CODES`` codes, cut where no phrase goes on."""
+    ends = np.flatnonzero(codes == 0) + 1
+    ends = ends[np.diff(ends // ROW_CODES, prepend=0) > 0]
+    cuts = np.unique(np.concatenate([[0], ends, [len(codes)]])).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(cuts), pa.array(codes))], ["codes"])
+
+
+def _code_runs(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """The codes of several rows at a time."""
+    offsets, codes = column.offsets.to_numpy(), column.values.to_numpy()
+    first = 0
+    while first < len(column):
+        last = max(int(np.searchsorted(offsets, offsets[first] + RUN_CODES, side="right")) - 1, first + 1)
+        yield codes[offsets[first] : offsets[last]]
+        first = last
 
 
 class Trie(NamedTuple):
@@ -250,8 +265,7 @@ def _extended(coded: DataFrame, trie: Trie, length: int, whole: bool) -> DataFra
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["prefix", "word", "n"])
 
         for batch in batches:
-            for row in batch.column("codes"):
-                codes = row.values.to_numpy()
+            for codes in _code_runs(batch.column("codes")):
                 state = trie.walk(codes, length)
                 following = np.append(codes[length:], np.zeros(min(length, len(codes)), np.int64))
                 goes_on = (state >= 0) & (following > 0)
