@@ -8,12 +8,17 @@ anything is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitlens import schemas
 from admitlens.functions.parsing import empty_as_null
 from admitlens.functions.rules import TIER_211, TIER_985_211, TIER_REGULAR, school_tier
+from admitlens.operators.joins import DEFAULT_BROADCAST_ROWS
 
 SCHOOL_ATTRIBUTES = ["province", "type", "is_985", "is_211", "recruit_number", "rank"]
 
@@ -108,3 +113,38 @@ def tier_trend_pivot(elite: DataFrame) -> DataFrame:
     columns = {TIER_985_211: "elite_985_211", TIER_211: "elite_211", TIER_REGULAR: "regular"}
     pivoted = elite.groupBy("year").pivot("school_type", list(columns)).agg(F.first("avg_total_score"))
     return pivoted.select("year", *[F.col(f"`{k}`").alias(v) for k, v in columns.items()])
+
+
+def refresh_groups(view: DataFrame, rebuild: Callable[[DataFrame], DataFrame], rows: DataFrame,
+                   touched: DataFrame) -> DataFrame:
+    """A grouped ``view`` after a merge: only groups with a key in ``touched`` are computed again.
+
+    ``rows`` are all merged rows and ``rebuild`` makes the view from rows;
+    ``touched`` has the view's keys, each once (NULL is a key too), and should
+    be a written table.  A few keys are broadcast, so ``rows`` aren't shuffled
+    for those that stay as they are.
+    """
+    keys = touched.columns
+    marks = touched.select(*[F.col(k).alias(f"touched_{k}") for k in keys])
+    if touched.count() <= DEFAULT_BROADCAST_ROWS:
+        marks = F.broadcast(marks)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in keys])
+    return view.join(marks, same, "left_anti").unionByName(rebuild(rows.join(marks, same, "left_semi")))
+
+
+def moved_averages(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Groups of ``school_scores_summary`` that are new, gone or have other averages or counts."""
+    keys = ["school_id", "school_name", "year"]
+    values = ["avg_total_score", "avg_politics_score", "avg_english_score", "avg_special_one_score",
+              "avg_special_two_score", "major_count"]
+
+    def side(view: DataFrame, name: str) -> DataFrame:
+        return view.select(F.struct(*keys).alias(f"{name}_key"), F.struct(*values).alias(name))
+
+    both = side(before, "old").join(side(after, "new"), F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+    key = F.coalesce("new_key", "old_key")
+    return both.where("not (old <=> new)").select(
+        *[key[k].alias(k) for k in keys],
+        F.col("old.avg_total_score").alias("old_avg_total_score"), F.col("new.avg_total_score").alias("new_avg_total_score"),
+        F.col("old.major_count").alias("old_major_count"), F.col("new.major_count").alias("new_major_count"),
+    )

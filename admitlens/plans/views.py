@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.operators import trends, views
+from admitlens.operators import history, trends, views
+from admitlens.operators.joins import bounded_broadcast
 from admitlens.plans.context import Sources
 from admitlens.sources.store import TableStore
 
@@ -110,3 +111,14 @@ def school_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school and crawl year: records, distinct majors and share of rows with all four subjects."""
     src = Sources(spark, data_dir)
     return trends.school_year_coverage(src.scores, src.schools_dim)
+
+
+def school_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributes of every school over all crawled school lists, as periods of validity."""
+    return history.school_periods(Sources(spark, data_dir).school_rows)
+
+
+def scores_as_crawled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawled score row with the school attributes that were valid when it was crawled."""
+    src = Sources(spark, data_dir)
+    return history.scores_as_crawled(src.score_rows, bounded_broadcast(history.school_periods(src.school_rows)))
