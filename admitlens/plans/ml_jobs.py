@@ -1,8 +1,8 @@
 """Model jobs: model inputs, training with winner selection, evaluation and batch prediction.
 
-Winners are saved per data folder under ``<workspace>/models/<digest>``; the
-prediction jobs load them (training first only when none is saved yet) and
-never refit at scoring time.
+Winners are saved per data folder under ``<workspace>/models/<digest>``.  Jobs
+that use a model load it and never fit one: without a saved winner they raise
+FileNotFoundError.  ``train_missing`` trains what isn't saved yet.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from admitlens.ml import evaluation, features, scoring, training
+from admitlens.ml import backtest, evaluation, features, recommend, scoring, training
 from admitlens.ml.store import ModelStore
 from admitlens.plans.context import Sources
 from admitlens.sources.store import workspace_dir
@@ -29,6 +29,9 @@ SCORE_LINE_SLOTS = [(features.SCORE_LINE, t) for t in features.SCORE_LINE_TARGET
 ADMISSION_SLOT = (features.ADMISSION, ADMITTED)
 TOTAL_SLOT = (features.ADMISSION, TOTAL)
 FORECAST_YEARS = (2025, 2026)
+BACKTEST_YEARS = (2023, 2024)
+# Part of the path of saved winners: raise it when features or models change their meaning.
+MODEL_VERSION = 1
 METRICS_SCHEMA = (
     "target string, model_name string, metric_name string, metric double, is_best boolean, "
     "train_rows bigint, test_rows bigint"
@@ -38,17 +41,15 @@ METRICS_SCHEMA = (
 def model_store(spark: SparkSession, data_dir: str, root: str | None = None) -> ModelStore:
     """Saved winners of ``data_dir``.
 
-    A change to the input files, the model code or the cleaning code starts a
-    new store, so predictions never use winners trained on other data or code.
+    A change to the input files or to ``MODEL_VERSION`` starts a new store, so
+    predictions never use winners trained on other data or features.
     """
-    from admitlens.plans.context import cleaning_digest, code_digest
     from admitlens.sources import tables
     from admitlens.sources.store import fingerprint
 
     inputs = fingerprint(spark, [tables.table_path(data_dir, t) for t in (tables.SCORE_ROWS, tables.SCHOOL_ROWS)])
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    code = code_digest(features, training, scoring) + cleaning_digest()
-    return ModelStore(spark, root or f"{workspace_dir(spark)}/models/{digest}-{inputs}-{code}")
+    return ModelStore(spark, root or f"{workspace_dir(spark)}/models/{digest}-{inputs}-v{MODEL_VERSION}")
 
 
 def candidates(src: Sources) -> dict[str, DataFrame]:
@@ -167,15 +168,15 @@ def train_total_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, [TOTAL_SLOT])
 
 
-def _ensure(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]]) -> ModelStore:
+def train_missing(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]]) -> None:
+    """Train and save the winners of ``slots`` unless all of them are saved."""
     store = model_store(spark, data_dir)
     if not all(store.exists(task, target) for task, target in slots):
         _train(spark, data_dir, slots, store)
-    return store
 
 
 def _score_line_models(spark: SparkSession, data_dir: str):
-    store = _ensure(spark, data_dir, SCORE_LINE_SLOTS)
+    store = model_store(spark, data_dir)
     return [store.load(task, target) for task, target in SCORE_LINE_SLOTS]
 
 
@@ -196,14 +197,14 @@ def predict_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_admission_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of reaching the school-major mean, with an advice band, per chance request."""
     src = Sources(spark, data_dir)
-    model, _ = _ensure(spark, data_dir, [ADMISSION_SLOT]).load(*ADMISSION_SLOT)
+    model, _ = admission_winner(spark, data_dir)
     return scoring.score_chances(scoring.chance_features(src.chance_requests, src.schools_dim), model)
 
 
 def predict_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted total of chance requests that give all four subject scores."""
     src = Sources(spark, data_dir)
-    model, _ = _ensure(spark, data_dir, [TOTAL_SLOT]).load(*TOTAL_SLOT)
+    model, _ = model_store(spark, data_dir).load(*TOTAL_SLOT)
     return scoring.score_totals(scoring.chance_features(src.chance_requests, src.schools_dim), model)
 
 
@@ -226,8 +227,9 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(F.broadcast(ranges), "target").select("target", "label", "prediction", "label_min", "label_max")
 
 
-def _admission_winner(spark: SparkSession, data_dir: str):
-    return _ensure(spark, data_dir, [ADMISSION_SLOT]).load(*ADMISSION_SLOT)
+def admission_winner(spark: SparkSession, data_dir: str):
+    """The saved admission classifier and its manifest."""
+    return model_store(spark, data_dir).load(*ADMISSION_SLOT)
 
 
 def admission_roc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +237,7 @@ def admission_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     src = Sources(spark, data_dir)
-    model, _ = _admission_winner(spark, data_dir)
+    model, _ = admission_winner(spark, data_dir)
     rows = features.with_split(kept_rows(src)[features.ADMISSION], features.ADMISSION)
     train = training.prepare(rows.where(F.col("split") == "train"), features.ADMISSION)
     scored = model.transform(train).select(
@@ -246,7 +248,7 @@ def admission_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances of the admission winner's ten features when it is a tree model."""
-    model, manifest = _admission_winner(spark, data_dir)
+    model, manifest = admission_winner(spark, data_dir)
     names = features.ADMISSION_FEATURES
     tree = model.stages[-1]
     rows = []
@@ -257,6 +259,49 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def advice_band_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted chance against the admitted share per advice band, on rows the admission winner hasn't seen."""
+    from pyspark.ml.functions import vector_to_array
+
+    from admitlens.functions.rules import ADVICE_BANDS, ADVICE_FLOOR, advice_band
+
+    model, _ = admission_winner(spark, data_dir)
+    rows = features.with_split(kept_rows(Sources(spark, data_dir))[features.ADMISSION], features.ADMISSION)
+    test = training.prepare(rows.where(F.col("split") == "test"), features.ADMISSION)
+    scored = model.transform(test).select(vector_to_array("probability")[1].alias("p"), F.col(ADMITTED).cast("int").alias("label"))
+    found = scored.groupBy(advice_band(F.col("p")).alias("band")).agg(
+        F.count("*").alias("rows"), F.avg("p").alias("mean_probability"), F.avg("label").alias("admitted_share")
+    )
+    bands = spark.createDataFrame([(b,) for b in [*(name for _, name in ADVICE_BANDS), ADVICE_FLOOR]], "band string")
+    return bands.join(found, "band", "left").select(
+        "band", F.coalesce("rows", F.lit(0)).alias("rows"), "mean_probability", "admitted_share"
+    )
+
+
+def recommend_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each chance request, the 20 most demanding schools for its major within reach, with the admission chance."""
+    src = Sources(spark, data_dir)
+    model, _ = admission_winner(spark, data_dir)
+    listed = recommend.recommend(src.chance_requests, src.scores, src.schools_dim)
+    scored = scoring.score_chances(scoring.chance_features(listed, src.schools_dim), model)
+    return scored.select("request_id.*", "probability", "band")
+
+
+def backtest_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the score-line models on years they haven't seen, and of repeating the last known line."""
+    src = Sources(spark, data_dir)
+    dated = src.admission_lines.where("year is not null")
+    lines = features.keep_complete(features.score_line_candidates(dated, src.schools_dim), features.SCORE_LINE)
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = backtest.backtest(lines, BACKTEST_YEARS)
+    finally:
+        lines.unpersist()
+    return spark.createDataFrame(results, (
+        "test_year int, target string, model_name string, train_rows bigint, test_rows bigint, rmse double, naive_rmse double"
+    ))
+
+
 def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and two forecast years of the predicted minimum line per school and major."""
     src = Sources(spark, data_dir)

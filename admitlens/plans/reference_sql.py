@@ -21,7 +21,12 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for job ``name``."""
-    body = (_HERE / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
+    return with_clean_tables((_HERE / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_clean_tables(statement: str) -> str:
+    """A DuckDB statement that can use the clean tables."""
+    body = statement.strip().rstrip(";")
     prelude = (_HERE / f"{PRELUDE}.sql").read_text(encoding="utf-8").strip()
     if body.upper().startswith("WITH "):
         # The job defines its own CTEs: append them after the shared ones.
