@@ -55,21 +55,26 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def masked(spans: list[tuple[int, int]], offsets: list[tuple[int, int]]) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """(loss mask over the tokens, character spans under it), one span per turn."""
+    """(loss mask over the tokens, character spans under it), one span per turn.
+
+    A token is masked if it overlaps a span to learn.
+    """
     starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
     mask, covered = np.zeros(len(starts), bool), []
     for begin, end in spans:
         first, last = np.searchsorted(ends, begin, side="right"), np.searchsorted(starts, end, side="left")
         mask[first:last] = True
-        covered.append((max(begin, int(starts[first])), min(end, int(ends[last - 1]))))
+        covered.append((int(starts[first]), int(ends[last - 1])))
     return mask, covered
 
 
 def load_tokenizer(path: str):
-    from tokenizers import Tokenizer, processors
+    from tokenizers import AddedToken, Tokenizer, processors
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+    # Tokens of their own, so that no token holds both template and text.
+    tokenizer.add_tokens([AddedToken(control, normalized=False) for control in (TURN, TEXT, END)])
     tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
     return tokenizer
 

@@ -190,7 +190,7 @@ class Trie(NamedTuple):
 
 def build_trie(phrases: np.ndarray, ids: np.ndarray, digits: int) -> Trie:
     """The trie of distinct phrases, one per row of word numbers."""
-    path = ((phrases[:, :, None] >> (8 * np.arange(digits))) & 255).reshape(len(phrases), -1)
+    path = ((phrases[:, :, None] >> (8 * np.arange(digits))) & 255).reshape(len(phrases), phrases.shape[1] * digits)
     order = np.lexsort(path.T[::-1])
     path = path[order]
     # Nodes of every level are runs of rows that agree so far; node 0 is the root.

@@ -68,28 +68,28 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _slots(path: list[bytes]) -> np.ndarray:
+def _slots(path: list[bytes], width: int) -> np.ndarray:
     """Counters of the prefixes of one path in every row of the sketch, without the empty prefix."""
     halves = np.frombuffer(b"".join(path[1:]), np.uint64).reshape(-1, 2)
     rows = np.arange(SKETCH_ROWS, dtype=np.uint64)[:, None]
-    column = (halves[:, 0] + (rows + np.uint64(1)) * halves[:, 1]) % np.uint64(SKETCH_WIDTH)
-    return (column + rows * np.uint64(SKETCH_WIDTH)).astype(np.int64)
+    column = (halves[:, 0] + (rows + np.uint64(1)) * halves[:, 1]) % np.uint64(width)
+    return (column + rows * np.uint64(width)).astype(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SKETCH_ROWS * SKETCH_WIDTH, np.int64)
-    for batch in batches:
-        slots = [_slots(path).ravel() for path in batch.column("path").to_pylist()]
-        if slots:
-            np.add.at(counts, np.concatenate(slots), 1)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
-
-
-def _screen(paths: DataFrame) -> DataFrame:
+def _screen(paths: DataFrame, width: int) -> DataFrame:
     """``paths`` cut after the prefixes that may be shared, with the number of turns as ``size``."""
-    counted = paths.select("path").mapInArrow(_sketch, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    several = np.zeros(SKETCH_ROWS * SKETCH_WIDTH, bool)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SKETCH_ROWS * width, np.int64)
+        for batch in batches:
+            slots = [_slots(path, width).ravel() for path in batch.column("path").to_pylist()]
+            if slots:
+                np.add.at(counts, np.concatenate(slots), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    counted = paths.select("path").mapInArrow(sketch, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    several = np.zeros(SKETCH_ROWS * width, bool)
     several[counted.where("n > 1").select("slot").toArrow().column("slot").to_numpy()] = True
     shared = paths.sparkSession.sparkContext.broadcast(several)
 
@@ -97,7 +97,7 @@ def _screen(paths: DataFrame) -> DataFrame:
         for batch in batches:
             known, lengths, sizes = [], [], []
             for path, length in zip(batch.column("path").to_pylist(), batch.column("lengths").to_pylist(), strict=True):
-                single = np.append(~shared.value[_slots(path)].all(axis=0), True)
+                single = np.append(~shared.value[_slots(path, width)].all(axis=0), True)
                 known.append(path[: int(single.argmax()) + 1])
                 lengths.append(length[: len(known[-1])])
                 sizes.append(len(path) - 1)
@@ -162,7 +162,7 @@ def _owners_of(wanted: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def prefix_tree(conversations: DataFrame) -> DataFrame:
+def prefix_tree(conversations: DataFrame, sketch_width: int = SKETCH_WIDTH) -> DataFrame:
     """One row per node of the tree of ``conversations`` (conv_id, turns; one row each).
 
     conv_id: the owner; depth: number of turns; parent_conv_id: the parent's
@@ -174,7 +174,7 @@ def prefix_tree(conversations: DataFrame) -> DataFrame:
     """
     known = conversations.where("conv_id is not null").select(F.col("conv_id").cast("long"), "turns")
     paths = materialize(known.mapInArrow(_digests, "conv_id long, path array<binary>, lengths array<long>"), "prefixes")
-    paths = materialize(_screen(paths), "shared-prefixes")
+    paths = materialize(_screen(paths, sketch_width), "shared-prefixes")
 
     steps = F.transform("path", lambda node, depth: F.struct(depth.cast("long").alias("depth"), node.alias("node")))
     members = paths.select("conv_id", "size", F.explode(steps).alias("at")).select("conv_id", "size", "at.*")
