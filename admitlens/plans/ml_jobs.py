@@ -183,9 +183,8 @@ def _score_line_models(spark: SparkSession, data_dir: str):
 def predict_line_requests(spark: SparkSession, src: Sources, requests: DataFrame) -> DataFrame:
     """Score-line predictions for any request table (request_id, school_id, code, year)."""
     (min_model, _), (avg_model, _) = _score_line_models(spark, src.data_dir)
-    resolved = scoring.resolve_requests(requests, src.schools_dim)
-    applicants = scoring.latest_applicants(requests, src.scores)
-    return scoring.score_lines(resolved, applicants, min_model, avg_model)
+    counted = scoring.with_applicants(requests, src.scores)
+    return scoring.score_lines(scoring.resolve_requests(counted, src.schools_dim, ("applicants",)), min_model, avg_model)
 
 
 def predict_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,13 +316,9 @@ def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
     scores = history.groupBy("school_id", "code", "year").agg(F.min("min_score").cast("int").alias("score"))
     grid = years.join(scores, ["school_id", "code", "year"], "left")
-    # The (school, code, year) key itself serves as the request id: exact and non-NULL here.
-    request_id = F.struct("school_id", "code", "year")
-    requests = grid.select(request_id.alias("request_id"), "school_id", "code", "year")
-    predicted = predict_line_requests(spark, src, requests).select(
-        "request_id", F.col("line_min").alias("predicted")
-    )
-    rows = grid.withColumn("request_id", request_id).join(predicted, "request_id", "left")
+    # The whole row serves as the request id, so predictions needn't be joined back.
+    requests = grid.select(F.struct("school_id", "code", "year", "score").alias("request_id"), "school_id", "code", "year")
+    rows = predict_line_requests(spark, src, requests).select("request_id.*", F.col("line_min").alias("predicted"))
     from admitlens.functions.rules import prediction_delta
 
     diff, direction = prediction_delta(F.col("predicted"), F.col("score"))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from admitlens.plans import ml_jobs, requests
-from admitlens.plans.reference_sql import reference_sql
+from admitlens.plans.reference_sql import reference_sql, with_clean_tables
 from tests.compare import assert_same_rows, duck_views
 
 
+@pytest.fixture(scope="module", autouse=True)
+def saved_models(spark, medium_dir):
+    ml_jobs.train_missing(spark, medium_dir, [*ml_jobs.SCORE_LINE_SLOTS, ml_jobs.TOTAL_SLOT])
+
+
 def test_score_line_predictions_carry_resolution_and_history(spark, medium_dir):
     pred = ml_jobs.predict_score_lines(spark, medium_dir)
     resolved = requests.resolve_requests(spark, medium_dir).select("request_id", "status", "year")
@@ -71,3 +77,44 @@ def test_top_school_trend_history_matches_sql(spark, medium_dir):
     forecast = got.where(F.col("kind") == "forecast").collect()
     assert sorted({r.year for r in forecast}) == [2025, 2026]
     assert len(forecast) == 2 * len({r[0] for r in expected} | {r.school_id for r in forecast})
+
+
+def test_totals_are_predicted_from_four_subjects(spark, medium_dir):
+    got = {r.request_id: r for r in ml_jobs.predict_totals(spark, medium_dir).collect()}
+    known = duck_views(medium_dir).execute(with_clean_tables("""
+        SELECT request_id, school_id IN (SELECT school_id FROM clean_schools) AS known,
+               politics + english + special_one + special_two AS total FROM chance_requests""")).fetchall()
+    assert set(got) == {r[0] for r in known}
+    errors = []
+    for request_id, is_known, total in known:
+        row = got[request_id]
+        assert row.status == ("unknown_school" if not is_known else "no_subjects" if total is None else "ok")
+        assert (row.predicted_total is not None) == (row.status == "ok")
+        if row.status == "ok":
+            errors.append(abs(row.predicted_total - total))
+    assert errors and sorted(errors)[len(errors) // 2] < 40
+
+
+def test_feature_frames_hold_scaled_inputs_of_all_kept_rows(spark, medium_dir):
+    kept = {r.task: r.rows_kept for r in ml_jobs.model_input_rows(spark, medium_dir).collect()}
+    frames = ml_jobs.feature_frames(spark, medium_dir).select(
+        "task", "split", F.size("features").alias("width"), F.element_at("features", -1).alias("year"))
+    found = frames.groupBy("task").agg(F.count("*").alias("rows"), F.min("width").alias("width"), F.max("width").alias("most"),
+                                       F.avg((F.col("split") == "train").cast("int")).alias("share")).collect()
+    assert {r.task: r["rows"] for r in found} == kept
+    assert {r.task: (r.width, r.most) for r in found} == {"score_line": (8, 8), "admission": (10, 10)}
+    assert all(0.77 < r.share < 0.83 for r in found)
+    spread = frames.where("split = 'train'").groupBy("task").agg(F.stddev_samp("year").alias("s")).collect()
+    assert all(abs(r.s - 1) < 1e-6 for r in spread)
+
+
+def test_ranking_cache_reads_back_the_rankings(spark, medium_dir, tmp_path):
+    from admitlens.plans import reports
+    from admitlens.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    sizes = {r.list: r.row_count for r in reports.refresh_ranking_cache(spark, medium_dir, store).collect()}
+    for name in ("schools", "majors", "provinces"):
+        expected = duck_views(medium_dir).execute(reference_sql(f"top_{name}")).fetchall()
+        assert_same_rows(reports.read_ranking_cache(spark, name, store).collect(), expected)
+        assert sizes[name] == len(expected)
