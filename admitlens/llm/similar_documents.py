@@ -24,12 +24,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlens.llm.components import components
@@ -123,7 +122,10 @@ def _sketch(values: np.ndarray) -> bytes:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, node, sketch) of every document; node and sketch are NULL for an empty set."""
+    """(doc_id, text_key, n_shingles, node, sketch) of every document; node and sketch are NULL for an empty set.
+
+    ``text_key`` tells rows with the same doc_id, or none, apart.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,17 +134,28 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 sketches = [_sketch(value[a : a + n]) if n else None
                             for a, n in zip(start.tolist(), size.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(texts)), pa.array(size, pa.int64()),
+                    [*(batch.column(c).slice(first, len(texts)) for c in ("doc_id", "text_key")), pa.array(size, pa.int64()),
                      pa.array(node, mask=size == 0), pa.array(sketches, pa.binary())],
-                    ["doc_id", "n_shingles", "node", "sketch"],
+                    ["doc_id", "text_key", "n_shingles", "node", "sketch"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, n_shingles long, node long, sketch binary"
+    return docs.select("doc_id", _text_key(docs), "text").mapInArrow(
+        describe, f"doc_id {kind}, text_key long, n_shingles long, node long, sketch binary"
     )
 
 
+def _text_key(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["text"]).alias("text_key")
+
+
+def _rows_of(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a written table of (doc_id, text_key) names."""
+    named = broadcast_if_small(places.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    return docs.join(named, same, "left_semi")
+
+
 def _band_keys(band: int, size: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(set, key) of the index keys of consecutive sets under the segments of one band, and each set's room.
 
@@ -316,8 +329,8 @@ class _Verifier:
 
     def texts(self, wanted: DataFrame) -> DataFrame:
         """The text of one document of each wanted node."""
-        ids = materialize(self.nodes.join(wanted, "node").select("doc_id"), "set-ids")
-        return self.docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi").select("text")
+        places = materialize(self.nodes.join(wanted, "node").select("place.doc_id", "place.text_key"), "set-places")
+        return _rows_of(self.docs, places).select("text")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The similar ones of a written table of pairs."""
@@ -399,57 +412,81 @@ def _rare_first(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(emit, "key long, node long").distinct()
 
 
-def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs across components among the nodes of each key; rows come sorted by key."""
-    found: set[tuple[int, int]] = set()
-
-    def settle(group: list[tuple]) -> None:
-        group.sort()
-        for k, (n, node, label, width, sketch) in enumerate(group):
-            for m, other, other_label, bits, against in islice(group, k + 1, None):
-                if 4 * m > 5 * n:
-                    break
-                if label != other_label:
-                    while bits > width:
+class _Member(NamedTuple):
+    """A node of a group: sets of similar size are next to each other in order."""
+
+    n: int
+    node: int
+    width: int
+    sketch: int
+    failed: frozenset[int]
+
+
+def _offers(group: list[tuple[int, _Member]]) -> Iterator[tuple[int, int]]:
+    """Plausible pairs that would join the components of a group, at most one fewer than it has nodes.
+
+    A node is compared with the members of every other component until one may
+    be similar; the two components then count as one.
+    """
+    parts: dict[int, list[_Member]] = {}
+    joined: dict[int, int] = {}
+    for label, new in sorted(group, key=lambda x: x[1][:2]):
+        while label in joined:
+            label = joined[label]
+        folded = {new.width: new.sketch}
+        for other in [x for x in parts if x != label]:
+            members = parts[other] = [m for m in parts[other] if 4 * new.n <= 5 * m.n]  # later sets are larger still
+            for member in members:
+                if member.node in new.failed:
+                    continue
+                if member.width not in folded:
+                    bits, sketch = new.width, new.sketch
+                    while bits > member.width:
                         bits //= 2
-                        against = (against ^ against >> bits) & ((1 << bits) - 1)
-                    if DIFFERENCE * (sketch ^ against).bit_count() <= n + m:
-                        found.add((min(node, other), max(node, other)))
+                        sketch = (sketch ^ sketch >> bits) & ((1 << bits) - 1)
+                    folded[member.width] = sketch
+                if DIFFERENCE * (folded[member.width] ^ member.sketch).bit_count() <= member.n + new.n:
+                    yield min(new.node, member.node), max(new.node, member.node)
+                    parts[label] = sorted(parts.get(label, []) + parts.pop(other), key=lambda m: m[:2])
+                    joined[other] = label
+                    break
+        parts.setdefault(label, []).append(new)
 
+
+def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_offers`` of the nodes of each key; rows come sorted by key."""
     now, group = None, []
     for batch in batches:
-        for key, node, label, n, sketch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        pairs: set[tuple[int, int]] = set()
+        for key, node, label, n, sketch, failed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if key != now:
-                settle(group)
+                pairs.update(_offers(group))
                 now, group = key, []
-            group.append((n, node, label, 8 * len(sketch), int.from_bytes(sketch, "little")))
-    settle(group)
-    pairs = sorted(found)
-    yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-
-def _facing(keys: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key but no component and pass the sketch filter."""
-    crowd = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    sketched = nodes.select("node", "n_shingles", "sketch")
-    rows = keys.join(crowd, "key").join(labels, "node", "left").join(sketched, "node").select(
-        "key", "node", F.coalesce("label", "node").alias("label"), "n_shingles", "sketch"
+            group.append((label, _Member(n, node, 8 * len(sketch), int.from_bytes(sketch, "little"), frozenset(failed or ()))))
+        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in sorted(pairs)], pa.int64()) for k in (0, 1)], ["a", "b"])
+    pairs = set(_offers(group))
+    yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in sorted(pairs)], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _facing(keys: DataFrame, labels: DataFrame, nodes: DataFrame, failed: DataFrame) -> DataFrame:
+    """Pairs to try next: nodes that share a key but no component, pass the sketch filter and haven't failed."""
+    named = keys.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    crowd = named.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l != m").select("key")
+    apart = failed.select(F.col("a").alias("node"), "b").union(failed.select("b", "a")).groupBy("node").agg(
+        F.collect_set("b").alias("failed")
     )
-    pairs = rows.repartition("key").sortWithinPartitions("key").mapInArrow(_compare_groups, "a long, b long")
-    return pairs.distinct()
+    known = nodes.select("node", "n_shingles", "sketch").join(apart, "node", "left")
+    rows = named.join(crowd, "key").join(known, "node").select("key", "node", "label", "n_shingles", "sketch", "failed")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_compare_groups, "a long, b long").distinct()
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
-
-    ``component_id`` is the least doc_id that links of similar sets lead to.
-    Texts without words, NULL included, have an empty set and are linked with
-    nothing.  Rows that repeat a doc_id are described one by one.
-    """
+def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The described rows of ``docs`` and (node, component_id, first), with the place of each component's first row."""
     described = materialize(describe_sets(docs), "sets")
+    place = F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id", "text_key")
     nodes = materialize(
         described.where("node is not null").groupBy("node").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+            F.min(place).alias("place"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
         ),
         "set-nodes",
     )
@@ -464,22 +501,47 @@ def link_documents(docs: DataFrame) -> DataFrame:
     links = links.union(verifier.similar(materialize(_across(pairs, labels), "set-rest")))
     labels = materialize(components(links), "set-labels")
     keys = materialize(_rare_first(verifier.texts(_open_nodes(_members(met), labels))), "set-rare")
-    untried = _facing(keys, labels, nodes).join(pairs, ["a", "b"], "left_anti")
-    links = links.union(verifier.similar(materialize(untried, "set-untried")))
-    labels = components(links)
+    # Each round tries no more pairs than there are keys of nodes, and joins components or rules pairs out.
+    failed = materialize(_across(pairs, labels), "set-failed")
+    while True:
+        offered = materialize(_facing(keys, labels, nodes, failed), "set-offers")
+        if offered.isEmpty():
+            break
+        found = verifier.similar(offered)
+        failed = materialize(failed.union(offered.join(found, ["a", "b"], "left_anti")), "set-failed")
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = materialize(components(links), "set-labels")
+
+    named = nodes.join(labels, "node", "left").select("node", "place", F.coalesce("label", "node").alias("label"))
+    first = named.groupBy("label").agg(F.min("place").alias("first"))
+    by_node = named.join(first, "label").select("node", F.col("first.doc_id").alias("component_id"), "first")
+    return described, materialize(by_node, "set-components")
+
+
+def link_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
-    named = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"))
-    least = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    by_node = materialize(named.join(least, "label").select("node", "component_id"), "set-components")
+    ``component_id`` is the least doc_id that links of similar sets lead to.
+    Texts without words, NULL included, have an empty set and are linked with
+    nothing.  Rows that repeat a doc_id, or have none, are described one by one.
+    """
+    described, by_node = _linked(docs)
     return described.drop("sketch").join(by_node, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the least of their group of similar documents."""
-    linked = link_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(linked.select("doc_id").distinct(), "doc_id", "left_semi")
+    """The first row of each group of similar documents, by doc_id (none comes last), and all texts without words.
+
+    Rows equal in doc_id and text stay or go together.
+    """
+    described, by_node = _linked(docs)
+    kept = by_node.select("first.doc_id", "first.text_key").distinct().union(
+        described.where("node is null").select("doc_id", "text_key").distinct()
+    )
+    return _rows_of(docs, materialize(kept, "set-kept"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,39 @@ def test_similarity_join_equals_all_pairs(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in group if group[i] == i}
 
 
+def test_similar_texts_without_an_id_are_linked_and_kept_once(spark):
+    texts = [" ".join(prose(k, 60)) for k in range(3)]
+    rows = [(None, texts[0]), (None, texts[0] + " more"), (None, texts[1]), (4, texts[1] + " more"), (4, texts[2]), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    linked = similar_documents.link_documents(frame).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in linked) == [(0, 0), (0, 0), (0, 0), (0, 4), (4, 4), (4, 4)]
+    kept = [tuple(r) for r in similar_documents.keep_one_per_group(frame).collect()]
+    assert len(kept) == 4 and {r for r in kept if r[1] not in (texts[0], texts[0] + " more")} == {rows[3], rows[4], rows[5]}
+
+
+def test_large_group_of_near_copies_is_one_component(spark):
+    """Copies with edits of their own, whose similarity runs in chains; pairs to try stay below the number of nodes."""
+    draw = random.Random(4)
+    words = prose(1, 200, 10**6)
+    rows, sets = [], []
+    for i in range(60):
+        words = list(words)
+        for _ in range(3):
+            words[draw.randrange(200)] = f"e{i}"
+        rows.append((i, " ".join(words)))
+        sets.append(set(zip(*[words[k:] for k in range(5)], strict=False)))
+    group = list(range(60))
+    for _ in group:
+        for i, r in enumerate(sets):
+            for j, s in enumerate(sets):
+                if 100 * len(r & s) >= 80 * len(r | s):
+                    group[i] = group[j] = min(group[i], group[j])
+    got = similar_documents.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+    members = [(n % 4, similar_documents._Member(100 + n, n, 64, 0, frozenset())) for n in range(20)]
+    assert len(list(similar_documents._offers(members))) == 3
+
+
 def test_members_of_keys_met_in_several_blocks(spark, monkeypatch):
     """However few rows a task holds at a time, all nodes of a key are compared or listed."""
     monkeypatch.setattr(similar_documents, "PARTITION_KEYS", 3)
