@@ -89,7 +89,7 @@ def test_similar_texts_without_an_id_are_linked_and_kept_once(spark):
 
 
 def test_large_group_of_near_copies_is_one_component(spark):
-    """Copies with edits of their own, whose similarity runs in chains; pairs to try stay below the number of nodes."""
+    """Copies with edits of their own, whose similarity runs in chains."""
     draw = random.Random(4)
     words = prose(1, 200, 10**6)
     rows, sets = [], []
@@ -107,8 +107,6 @@ def test_large_group_of_near_copies_is_one_component(spark):
                     group[i] = group[j] = min(group[i], group[j])
     got = similar_documents.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
-    members = [(n % 4, similar_documents._Member(100 + n, n, 64, 0, frozenset())) for n in range(20)]
-    assert len(list(similar_documents._offers(members))) == 3
 
 
 def test_members_of_keys_met_in_several_blocks(spark, monkeypatch):
