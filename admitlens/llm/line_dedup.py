@@ -1,180 +1,278 @@
 """Removal of passages that repeat across a corpus, found by overlapping windows of words and of lines.
 
 A passage repeats if it has 50 words, wherever lines break, or three non-blank
-lines.  Every such window of a text counts.  A window's first occurrence in
+lines.  Lines are equal if their words are.  A passage's first occurrence in
 (doc_id, position) order stays; what its later occurrences cover goes.
-Overlapping windows of a longer passage cover it completely, so the covered
-spans of a text are merged before they are cut out.
+Overlapping windows of a longer passage cover it completely.
 
-Most windows of 50 words occur once and are never listed.  Each has an anchor,
-the nine-word shingle of least hash in it, which neighbouring windows share.
-Equal windows have equal anchors, so only windows around an anchor that occurs
-at several places can repeat.
+Most windows of 50 words are never listed one by one.  Each has an anchor, the
+nine-word shingle of least hash in it, which neighbouring windows share; they
+form a stretch.  A later copy of a whole stretch is covered at once.  Only where
+different stretches have the same anchor are the windows of each stretch's first
+copy compared singly.
+
+Copies that meet in one batch of texts are settled there, so that a passage
+which very many documents share reaches its group once per batch.  Groups are
+sorted by Spark and read as a stream; none is held in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import SPACE_RUN, broadcast_if_small, documents, has_word, let, materialize, word_array
+from admitlens.llm.tables import documents, materialize
+from admitlens.llm.words import U64, Words, mix, ragged_index, runs, split_words
 
 WINDOW_LINES = 3
 WINDOW_WORDS = 50
-# Shingles of nine words; a window has 42 of them, whose least is found in steps of 7 and 6.
-SHINGLE_STEP = 3
-LEAST_STEPS = (7, 6)
-SHINGLES = LEAST_STEPS[0] * LEAST_STEPS[1]
+SHINGLE = 9
+SHINGLES = WINDOW_WORDS - SHINGLE + 1
 # Low bits of a ranked shingle that hold its position; a text has fewer than 2**30 words.
-PLACE = (1 << 30) - 1
-# Between a word and the white space after it.
-WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-
-
-def _line_windows(text: Column) -> Column:
-    """Array of (first, last, hash) of the line windows of a text; non-blank lines count from 0."""
-
-    def of_lines(lines: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.size(lines) - WINDOW_LINES),
-            lambda i: F.struct(
-                i.alias("first"),
-                (i + WINDOW_LINES - 1).alias("last"),
-                F.xxhash64(*[F.get(lines, i + k) for k in range(WINDOW_LINES)]).alias("hash"),
-            ),
-        )
-
-    return let(F.filter(F.split(text, "\n"), has_word), lambda x: F.when(F.size(x) >= WINDOW_LINES, of_lines(x)))
-
-
-def _anchors(text: Column) -> Column:
-    """Array of (at, hash) of the anchors of all word windows of a text; words count from 0."""
-
-    def every(values: Column, count: Column, body) -> Column:
-        return F.transform(F.sequence(F.lit(0), count - 1), lambda i: body(i, values))
-
-    def of_words(words: Column) -> Column:
-        n = F.size(words)
-        short = every(words, n - SHINGLE_STEP + 1, lambda i, x: F.xxhash64(*[F.get(x, i + k) for k in range(SHINGLE_STEP)]))
-
-        def of_shingles(shingles: Column) -> Column:
-            ranked = F.transform(shingles, lambda h, i: h.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long")))
-            some, steps = LEAST_STEPS
-            part = let(ranked, lambda r: every(r, F.size(r) - some + 1, lambda i, x: F.least(*[F.get(x, i + k) for k in range(some)])))
-            least = let(part, lambda r: every(
-                r, n - WINDOW_WORDS + 1, lambda i, x: F.least(*[F.get(x, i + some * k) for k in range(steps)])))
-            places = F.transform(F.array_distinct(least), lambda r: r.bitwiseAND(F.lit(PLACE)).cast("int"))
-            return F.transform(places, lambda p: F.struct(p.alias("at"), F.get(shingles, p).alias("hash")))
-
-        long = let(short, lambda s: every(s, n - 3 * SHINGLE_STEP + 1, lambda i, x: F.xxhash64(
-            F.get(x, i), F.get(x, i + SHINGLE_STEP), F.get(x, i + 2 * SHINGLE_STEP))))
-        return let(long, of_shingles)
-
-    return let(word_array(text), lambda w: F.when(F.size(w) >= WINDOW_WORDS, of_words(w)))
-
-
-def _word_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, first, last, hash) of the word windows around anchors that occur at several places."""
-    anchors = materialize(docs.select("doc_id", F.explode(_anchors(F.col("text"))).alias("a")).select("doc_id", "a.*"),
-                          "passage-anchors")
-    place = F.struct("doc_id", "at")
-    several = anchors.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("not a <=> b")
-    around = materialize(
-        anchors.join(several.select("hash"), "hash").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_at")),
-        "passage-places",
-    )
-    # Other texts need not be moved to meet their anchors.
-    ids = broadcast_if_small(around.select("_id"))
-    some = docs.select("doc_id", "text").join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
-    joined = some.join(around, some["doc_id"].eqNullSafe(around["_id"]))
-
-    def of_words(words: Column) -> Column:
-        last = F.size(words) - WINDOW_WORDS
-        near = F.transform("_at", lambda p: F.sequence(F.greatest(p - SHINGLES + 1, F.lit(0)), F.least(p, last)))
-        return F.transform(F.array_distinct(F.flatten(near)), lambda i: F.struct(
-            i.alias("first"), (i + WINDOW_WORDS - 1).alias("last"), F.xxhash64(F.slice(words, i + 1, WINDOW_WORDS)).alias("hash")))
-
-    windows = let(word_array(F.col("text")), lambda w: F.when(F.size(w) >= WINDOW_WORDS, of_words(w)))
-    return joined.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.*")
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, covered): what later occurrences of windows cover in each text, as (lines, first, last).
-
-    ``first`` and ``last`` number non-blank lines if ``lines`` is true, else
-    words.  Rows of equal ``doc_id`` count as one document; a NULL id is an id
-    of its own.
+PLACE = U64((1 << 30) - 1)
+# Spans that are broadcast to their texts; more of them are joined by a shuffle.
+BROADCAST_SPANS = 4_000_000
+
+_BASE = 0xD1342543DE82EF95
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+# Columns of a batch's occurrences: text, anchor, hash, first word, word after the last, words that an earlier copy keeps.
+Found = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, U64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+def _hasher(words: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Function of (first, end) to the hashes of these runs of words, each in constant time."""
+    n = len(words.hash)
+    sums = np.zeros(n + 1, U64)
+    np.cumsum(words.hash * _powers(_BASE, n), out=sums[1:])
+    back = _powers(_INVERSE, n + 1)
+    return lambda first, end: mix((sums[end] - sums[first]) * back[first] + (end - first).astype(U64))
+
+
+def _opens_line(words: Words) -> np.ndarray:
+    """Whether each word is the first of its line."""
+    feeds = np.concatenate([[0], np.cumsum(words.data == 10)])
+    opens = np.ones(len(words.row), bool)
+    opens[1:] = (words.row[1:] != words.row[:-1]) | (feeds[words.start[1:]] != feeds[words.end[:-1]])
+    return opens
+
+
+def _stretches(words: Words, value) -> Found:
+    """Stretches of windows of 50 words that share an anchor."""
+    n = len(words.row)
+    if n < WINDOW_WORDS:
+        none = np.zeros(0, np.int64)
+        return none, none.astype(U64), none.astype(U64), none, none, none
+    at = np.arange(n - SHINGLE + 1)
+    shingle = value(at, at + SHINGLE)
+    least, width = (shingle & ~PLACE) | at.astype(U64), 1
+    while width < SHINGLES:
+        step = min(width, SHINGLES - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    starts = np.flatnonzero(words.row[WINDOW_WORDS - 1 :] == words.row[: n - WINDOW_WORDS + 1])
+    anchor = (least[starts] & PLACE).astype(np.int64)
+    opens = np.flatnonzero(np.diff(anchor, prepend=-1))
+    first = starts[opens]
+    end = starts[np.append(opens[1:], len(starts))[: len(opens)] - 1] + WINDOW_WORDS
+    return words.row[first], shingle[anchor[opens]], value(first, end), first, end, np.full(len(first), WINDOW_WORDS)
+
+
+def _line_windows(words: Words, value) -> Found:
+    """Windows of three non-blank lines with fewer than 50 words; longer ones consist of windows of words."""
+    line = np.flatnonzero(_opens_line(words))
+    ends = np.append(line[1:], len(words.row))[: len(line)]
+    each = value(line, ends)
+    k = max(len(line) - WINDOW_LINES + 1, 0)
+    first, end = line[:k], ends[WINDOW_LINES - 1 :][:k]
+    whole = np.zeros(k, U64)
+    for i in range(WINDOW_LINES):
+        whole = mix(whole + each[i : i + k])
+    keep = (words.row[first] == words.row[end - 1]) & (end - first < WINDOW_WORDS)
+    first, end, whole = first[keep], end[keep], whole[keep]
+    return words.row[first], whole, whole, first, end, end - first
+
+
+def _passages(texts: pa.Array, _) -> Iterator[Found]:
+    """Stretches and line windows of a column of texts."""
+    for offset, part in runs(texts):
+        words = split_words(part, lower=False)
+        value = _hasher(words)
+        begins = np.cumsum(words.counts()) - words.counts()
+        for row, anchor, whole, first, end, keeps in (_stretches(words, value), _line_windows(words, value)):
+            yield row + offset, anchor, whole, first - begins[row], end - begins[row], keeps
+
+
+def _single_windows(texts: pa.Array, spans: pa.Array) -> Iterator[Found]:
+    """Every window of 50 words inside the given spans of a column of texts."""
+    for offset, part in runs(texts):
+        words = split_words(part, lower=False)
+        begins = np.cumsum(words.counts()) - words.counts()
+        row, start, stop = _unpacked(spans.slice(offset, len(part)))
+        count = stop - start - WINDOW_WORDS + 1
+        first, row = ragged_index(start + begins[row], count), np.repeat(row, count)
+        whole = _hasher(words)(first, first + WINDOW_WORDS)
+        first = first - begins[row]
+        yield row + offset, whole, whole, first, first + WINDOW_WORDS, np.full(len(row), WINDOW_WORDS)
+
+
+def _packed(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return first.astype(np.int64) << 32 | end.astype(np.int64)
+
+
+def _unpacked(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, first, end) of a column of lists of packed spans."""
+    row = pc.list_parent_indices(spans).to_numpy(zero_copy_only=False).astype(np.int64)
+    span = pc.list_flatten(spans).to_numpy(zero_copy_only=False).astype(np.int64)
+    return row, span >> 32, span & 0xFFFFFFFF
+
+
+def _free(same_text: np.ndarray, first: np.ndarray, before: np.ndarray, keeps: np.ndarray) -> np.ndarray:
+    """Where the later of two copies starts to be covered; one that overlaps the earlier leaves it whole."""
+    return np.where(same_text, np.maximum(first, before + keeps), first)
+
+
+def _occurrences(find) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Occurrences that ``find`` sees in each batch; those with an earlier copy in the batch are settled (keeps = 0)."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, key = batch["doc_id"], batch["key"].to_numpy()
+            parts = list(find(batch["text"], batch["spans"] if "spans" in batch.schema.names else None))
+            if not parts:
+                continue
+            row, anchor, whole, first, end, keeps = map(np.concatenate, zip(*parts, strict=True))
+            rank = pc.rank(ids, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+            order = np.lexsort((first, key[row], rank[row], whole))
+            row, anchor, whole, first, end, keeps = (x[order] for x in (row, anchor, whole, first, end, keeps))
+            text = key[row]
+            again, same = np.zeros(len(row), bool), np.zeros(len(row), bool)
+            again[1:], same[1:] = whole[1:] == whole[:-1], text[1:] == text[:-1]
+            before = np.roll(first, 1)
+            new = ~(again & same & (first == before))
+            first = np.where(again, _free(same, first, before, keeps), first)
+            anchor, keeps = np.where(again, text.view(U64), anchor), np.where(again, 0, keeps)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[new].view(np.int64)), pa.array(whole[new].view(np.int64)), ids.take(pa.array(row[new])),
+                 pa.array(text[new]), pa.array(_packed(first, end)[new]), pa.array(keeps[new].astype(np.int16))],
+                names=["anchor", "whole", "doc_id", "key", "span", "keeps"])
+
+    return work
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, span, single): what later copies cover, and stretches whose windows must be compared singly.
+
+    Rows come sorted by anchor, hash and place.  The first and the last row of
+    an anchor's group are carried on to the next batch.
     """
-    by_line = docs.select("doc_id", F.explode(_line_windows(F.col("text"))).alias("w")).select("doc_id", "w.*")
-    windows = materialize(
-        by_line.withColumn("lines", F.lit(True)).union(_word_windows(docs).withColumn("lines", F.lit(False))),
-        "passage-windows",
-    )
-    place = F.struct("doc_id", "first")
-    repeated = materialize(
-        windows.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
-        .where(~F.col("kept").eqNullSafe(F.col("latest"))).select("hash", "kept"),
-        "passage-repeats",
-    )
-    later = windows.join(repeated, "hash").where(~place.eqNullSafe(F.col("kept")))
-    # An occurrence that overlaps the first one leaves it whole.
-    free = F.when(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")), F.col("kept.first") + F.col("last") - F.col("first") + 1)
-    span = F.struct("lines", F.greatest("first", free).alias("first"), "last")
-    # Partial sets are merged map-side; one text has at most as many entries as lines and words.
-    return later.groupBy("doc_id").agg(F.collect_set(span).alias("covered"))
-
+    names = ("anchor", "whole", "key", "span", "keeps")
+    carried = [np.zeros(0, np.int64)] * len(names)
+    told = np.zeros(0, np.int8)  # 1: may still have to be compared singly, 2: done
+    for batch in batches:
+        rows = [batch[c].to_numpy() for c in names]
+        done = rows[4] == 0
+        settled = rows[2][done], rows[3][done]
+        anchor, whole, key, span, keeps = (np.concatenate([c, r[~done]]) for c, r in zip(carried, rows, strict=True))
+        state = np.concatenate([told, np.zeros(len(anchor) - len(told), np.int8)])
+        later, single = np.zeros(len(anchor), bool), np.zeros(len(anchor), bool)
+        if len(anchor):
+            opens = np.append(True, anchor[1:] != anchor[:-1])
+            fresh = opens | np.append(True, whole[1:] != whole[:-1])
+            group = np.cumsum(opens) - 1
+            several = np.bincount(group, fresh)[group] > 1
+            single = fresh & several & (state < 2)
+            same = np.append(False, key[1:] == key[:-1])
+            before = np.roll(span, 1)
+            later = ~fresh & (state == 0) & ~(same & (span == before))
+            covered = _packed(_free(same, span >> 32, before >> 32, keeps), span & 0xFFFFFFFF)
+            head, last = int(np.flatnonzero(opens)[-1]), len(anchor) - 1
+            keep = [head, last] if head < last else [head]
+            carried = [x[keep] for x in (anchor, whole, key, span, keeps)]
+            told = np.full(len(keep), 2, np.int8)
+            if not several[head]:
+                told[0] = 1
+            settled = np.append(settled[0], key[later]), np.append(settled[1], covered[later])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(settled[0], key[single])), pa.array(np.append(settled[1], span[single])),
+             pa.array(np.arange(len(settled[0]) + int(single.sum())) >= len(settled[0]))], names=["key", "span", "single"])
+
+
+def _compared(docs: DataFrame, find, name: str) -> DataFrame:
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.mapInArrow(_occurrences(find), f"anchor long, whole long, doc_id {kind}, key long, span long, keeps short")
+    grouped = found.repartition("anchor").sortWithinPartitions("anchor", "whole", "doc_id", "key", "span")
+    return materialize(grouped.mapInArrow(_settle, "key long, span long, single boolean"), name)
+
+
+def _per_text(spans: DataFrame, name: str) -> DataFrame:
+    """(key, spans) per text, marked for broadcast if there are few spans; a text has at most as many as words."""
+    lists = materialize(spans.groupBy(F.col("key").alias("_key")).agg(F.collect_set("span").alias("spans")), name)
+    total = lists.agg(F.sum(F.size("spans") + 4)).first()[0] or 0
+    return F.broadcast(lists) if total <= BROADCAST_SPANS else lists
 
-def _merged(spans: Column) -> Column:
-    """Disjoint (start, end) that cover the same as ``spans``, in order; the first one starts at 0 and may be empty."""
-    kind = "array<struct<start:int,end:int>>"
 
-    def add(done: Column, x: Column) -> Column:
-        now = F.struct(done["start"].alias("start"), done["end"].alias("end"))
-        touches = x["start"] <= done["end"]
-        return F.struct(
-            F.when(touches, done["closed"]).otherwise(F.concat(done["closed"], F.array(now))).alias("closed"),
-            F.when(touches, done["start"]).otherwise(x["start"]).alias("start"),
-            F.greatest(done["end"], x["end"]).alias("end"),
-        )
-
-    none = F.struct(F.array().cast(kind).alias("closed"), F.lit(0).alias("start"), F.lit(0).alias("end"))
-    return F.aggregate(F.array_sort(spans), none, add, lambda x: F.concat(
-        x["closed"], F.array(F.struct(x["start"].alias("start"), x["end"].alias("end")))))
-
-
-def _cut(text: Column, covered: Column) -> Column:
-    """(text, lines): ``text`` without what is covered, and how many of its lines lost words."""
-
-    def of_pieces(pieces: Column) -> Column:  # every word with the white space before it
-        n = F.size(pieces)
-        begins = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | F.get(pieces, i).contains("\n"))
-
-        def of_lines(line: Column) -> Column:
-            def end(k: Column) -> Column:
-                return F.coalesce(F.get(line, k + 1), n)
-
-            spans = F.transform(covered, lambda c: F.struct(
-                F.when(c["lines"], F.get(line, c["first"])).otherwise(c["first"]).alias("start"),
-                F.when(c["lines"], end(c["last"])).otherwise(c["last"] + 1).alias("end")))
-
-            def of_spans(cuts: Column) -> Column:
-                def rest(cut: Column, k: Column) -> Column:
-                    until = F.coalesce(F.get(cuts, k + 1)["start"], n)
-                    kept = F.array_join(F.slice(pieces, cut["end"] + 1, until - cut["end"]), "")
-                    bare = F.regexp_replace(kept, "^" + SPACE_RUN, "")
-                    broken = F.get(pieces, cut["start"]).contains("\n") & ~F.get(pieces, cut["end"]).contains("\n")
-                    return F.when(cut["end"] == 0, kept).when(cut["start"] == 0, bare).when(
-                        broken, F.concat(F.lit("\n"), bare)).otherwise(kept)
-
-                touched = F.filter(F.transform(line, lambda a, k: F.struct(a.alias("a"), end(k).alias("b"))), lambda x: F.exists(
-                    cuts, lambda c: (c["start"] < x["b"]) & (c["end"] > x["a"])))
-                return F.struct(F.array_join(F.transform(cuts, rest), "").alias("text"), F.size(touched).alias("lines"))
-
-            return let(_merged(spans), of_spans)
-
-        return let(begins, of_lines)
-
-    return let(F.split(text, WORD_END), of_pieces)
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(_key, spans): the words that later occurrences cover, per text of ``docs`` (doc_id, key, text)."""
+    first = _compared(docs, _passages, "passages")
+    lists = _per_text(first.where("single"), "passage-stretches")
+    some = docs.join(lists, F.col("key") == F.col("_key")).select("doc_id", "key", "text", "spans")
+    second = _compared(some, _single_windows, "passage-windows")
+    return _per_text(first.where("not single").union(second), "passage-spans")
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """(text, lines) per text: what is left without the spans' words, and how many lines lost words."""
+    left: list[str | None] = []
+    lost: list[int] = []
+    for offset, part in runs(texts):
+        words = split_words(part, lower=False)
+        counts = words.counts()
+        begins = np.cumsum(counts) - counts
+        row, first, end = _unpacked(spans.slice(offset, len(part)))
+        n = len(words.row)
+        depth = np.bincount(first + begins[row], minlength=n + 1) - np.bincount(end + begins[row], minlength=n + 1)
+        gone = np.cumsum(depth)[:n] > 0
+        line = np.cumsum(_opens_line(words))
+        changes = np.diff(gone.astype(np.int8), prepend=0) != 0
+        changes[begins[counts > 0]] = True  # pieces end with their text
+        edges = np.append(np.flatnonzero(changes), n)
+        for i, text in enumerate(part):
+            if not text.is_valid or not counts[i]:
+                left.append(text.as_py())
+                lost.append(0)
+                continue
+            a, b = int(begins[i]), int(begins[i] + counts[i])
+            raw = text.as_buffer().to_pybytes()
+            base = int(words.start[a]) - (len(raw) - len(raw.lstrip(b" \t\n\x0b\f\r")))
+            pieces = edges[np.searchsorted(edges, a) : np.searchsorted(edges, b) + 1].tolist()
+            kept, cut_at = [], None
+            for x, y in zip(pieces, pieces[1:], strict=False):
+                if gone[x]:
+                    cut_at = x
+                    continue
+                piece = raw[int(words.end[x - 1]) - base if x > a else 0 : int(words.end[y - 1]) - base]
+                if cut_at == a:
+                    piece = piece.lstrip()
+                elif cut_at is not None and line[cut_at] != line[cut_at - 1] and line[x] == line[x - 1]:
+                    piece = b"\n" + piece.lstrip()
+                kept.append(piece)
+            if kept:
+                kept.append(raw[int(words.end[b - 1]) - base :])
+            left.append(b"".join(kept).decode())
+            lost.append(len(np.unique(line[a:b][gone[a:b]])))
+    return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(lost, pa.int64())], names=["text", "lines"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -182,15 +280,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``removed_lines`` counts the lines that lost words, be it all or some.  NULL
     texts and texts of fewer than three non-blank lines and 50 words stay as
-    they are.  A text that consists of repeats only becomes empty.  An input
-    column named ``removed_lines`` is replaced.
+    they are.  A text that consists of repeats only becomes empty.  A NULL id
+    comes first.  Rows with equal ids are documents of their own unless their
+    texts are equal too; such repeated rows stay alike.  An input column named
+    ``removed_lines`` is replaced.
     """
     own = [c for c in docs.columns if c != "removed_lines"]
-    covered = repeated_passages(docs).select(F.col("doc_id").alias("_id"), F.col("covered").alias("_covered"))
-    joined = docs.join(covered, docs["doc_id"].eqNullSafe(covered["_id"]), "left")
-    left = joined.select(*[docs[c] for c in own], F.when(
-        F.col("_covered").isNotNull() & docs["text"].isNotNull(), _cut(docs["text"], F.col("_covered"))).alias("_left"))
-    text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.col("_left.text"))
+    key = F.xxhash64("doc_id", "text")
+    spans = repeated_passages(docs.where("text is not null").select("doc_id", key.alias("key"), "text"))
+    joined = docs.select(*[F.col(f"`{c}`") for c in own]).join(spans, key == spans["_key"], "left")
+    cut = F.arrow_udf(_cut, "text string, lines long")
+    # Only texts that lose words are sent to Python.
+    left = joined.withColumn("_left", cut(F.when(F.col("_key").isNotNull(), F.col("text")), F.col("spans")))
+    text = F.when(F.col("_key").isNull(), F.col("text")).otherwise(F.col("_left.text"))
     return left.select(
         *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in own],
         F.coalesce("_left.lines", F.lit(0)).cast("long").alias("removed_lines"),

@@ -188,6 +188,42 @@ def test_dedup_finds_passages_inside_lines(spark):
     assert got[len(texts) - 1]["text"] == "head\ntail"
 
 
+def test_dedup_keeps_rows_that_share_an_id_apart(spark):
+    """Equal or missing ids don't mix texts up; a repeated row stays like its twin."""
+    passage, other = " ".join(prose(1, 60, 10**6)), " ".join(prose(2, 80, 10**6))
+    rows = [(1, passage), (2, f"new {passage}"), (2, other), (2, other), (None, "short"), (None, f"{passage} more"), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((str(r["doc_id"]), r["text"] or "") for r in line_dedup.remove_repeats(frame).collect())
+    assert got == sorted([("1", ""), ("2", "new"), ("2", other), ("2", other), ("None", "short"), ("None", f"{passage} more"), ("None", "")])
+
+
+def test_dedup_of_many_near_copies_read_in_small_batches(spark):
+    """Groups that span batches, overlapping repeats and a long text give what comparing all windows gives."""
+    draw = random.Random(8)
+    base = prose(5, 300, 10**6)
+    texts = [list(base) for _ in range(60)]
+    for words in texts:
+        for _ in range(3):
+            words[draw.randrange(300)] = f"edit{draw.randrange(40)}"
+    texts += [prose(6, 70, 10**6) * 3, prose(7, 30_000, 10**6) + base[100:180], ["x", "y", "z"] * 50]
+    seen, want = {}, []
+    for i, words in enumerate(texts):
+        gone = set()
+        for at in range(len(words) - 49):
+            doc, first = seen.setdefault(tuple(words[at : at + 50]), (i, at))
+            if (doc, first) != (i, at):
+                gone.update(range(max(at, first + 50) if doc == i else at, at + 50))
+        want.append([w for k, w in enumerate(words) if k not in gone])
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r["doc_id"]: r["text"].split() for r in line_dedup.remove_repeats(frame).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_mix_follows_targets(spark):
     draw = random.Random(5)
     rows = [(i, "x " * draw.randint(0, 60), ["a", "b", "c", None][min(i % 7, 3)]) for i in range(4000)]
