@@ -35,8 +35,6 @@ SHINGLE = 9
 SHINGLES = WINDOW_WORDS - SHINGLE + 1
 # Low bits of a ranked shingle that hold its position; a text has fewer than 2**30 words.
 PLACE = U64((1 << 30) - 1)
-# Spans that are broadcast to their texts; more of them are joined by a shuffle.
-BROADCAST_SPANS = 4_000_000
 
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -216,20 +214,18 @@ def _compared(docs: DataFrame, find, name: str) -> DataFrame:
     return materialize(grouped.mapInArrow(_settle, "key long, span long, single boolean"), name)
 
 
-def _per_text(spans: DataFrame, name: str) -> DataFrame:
-    """(key, spans) per text, marked for broadcast if there are few spans; a text has at most as many as words."""
-    lists = materialize(spans.groupBy(F.col("key").alias("_key")).agg(F.collect_set("span").alias("spans")), name)
-    total = lists.agg(F.sum(F.size("spans") + 4)).first()[0] or 0
-    return F.broadcast(lists) if total <= BROADCAST_SPANS else lists
+def _per_text(spans: DataFrame) -> DataFrame:
+    """(_key, spans) per text; a text has at most as many as words."""
+    return spans.groupBy(F.col("key").alias("_key")).agg(F.collect_set("span").alias("spans"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(_key, spans): the words that later occurrences cover, per text of ``docs`` (doc_id, key, text)."""
     first = _compared(docs, _passages, "passages")
-    lists = _per_text(first.where("single"), "passage-stretches")
+    lists = _per_text(first.where("single"))
     some = docs.join(lists, F.col("key") == F.col("_key")).select("doc_id", "key", "text", "spans")
     second = _compared(some, _single_windows, "passage-windows")
-    return _per_text(first.where("not single").union(second), "passage-spans")
+    return _per_text(first.where("not single").union(second))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
