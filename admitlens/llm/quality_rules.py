@@ -7,6 +7,7 @@ without shuffles or user functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +73,11 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 4, F.lit(0)).otherwise(let(windows(words), covered))
 
 
+# Part of the struct of counts that holds each count.
+PARTS = {"n_words": "w", "n_repeat_words": "w", "n_stop_words": "w", "n_lines": "l", "n_dup_lines": "l",
+         "word_chars": "c", "n_symbols": "c"}
+
+
 def text_counts(text: Column) -> Column:
     """Struct of the counts that rules and reports use."""
     content = F.coalesce(text, F.lit(""))
@@ -105,11 +111,16 @@ def text_counts(text: Column) -> Column:
     )
 
 
-def verdict(rules: list[Rule] = RULES) -> Column:
-    """True when every rule of the table holds for the counts of a row."""
+def base_failure(count: Callable[[str], Column] = F.col) -> Column:
+    """True for short texts and for texts that mostly repeat themselves."""
+    return (count("n_words") < MIN_WORDS) | (100 * count("n_repeat_words") > MAX_REPEATED_PERCENT * count("n_words"))
+
+
+def verdict(rules: list[Rule] = RULES, count: Callable[[str], Column] = F.col) -> Column:
+    """True when every rule of the table holds for the counts that ``count`` gives by name."""
     out = F.lit(True)
     for rule in rules:
-        value = F.col(rule.numerator) / F.nullif(F.col(rule.denominator), F.lit(0))
+        value = count(rule.numerator) / F.nullif(count(rule.denominator), F.lit(0))
         out = out & F.coalesce(value.between(rule.low, rule.high), F.lit(True))
     return out
 
@@ -121,22 +132,22 @@ def rate_quality(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES)
     Columns of ``docs`` that share a name with an added column are replaced.
     """
     counts = docs.withColumn("_counts", text_counts(F.col(text)))
-    names = {"w": ["n_words", "n_repeat_words", "n_stop_words"], "l": ["n_lines", "n_dup_lines"],
-             "c": ["word_chars", "n_symbols"]}
-    counted = counts.withColumns(
-        {name: F.col(f"_counts.{part}.{name}") for part, own in names.items() for name in own}
-    ).drop("_counts")
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
+    counted = counts.withColumns({name: F.col(f"_counts.{part}.{name}") for name, part in PARTS.items()}).drop("_counts")
+    failed = base_failure()
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with their own columns."""
-    own = docs.columns
-    marked = docs.select(F.struct(*[docs[c] for c in own]).alias("row"), docs["text"].alias("text"))
-    return rate_quality(marked).where("kept").select("row.*")
+
+    def good(counts: Column) -> Column:
+        def count(name: str) -> Column:
+            return counts[PARTS[name]][name]
+
+        return ~base_failure(count) & verdict(RULES, count)
+
+    # A filter on columns of a projection would count every text once for each use of a count.
+    return docs.where(let(text_counts(docs["text"]), good))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

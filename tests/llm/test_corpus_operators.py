@@ -148,7 +148,9 @@ def test_quality_counts(docs):
         assert (r["n_words"], r["word_chars"]) == (len(words), sum(map(len, words)))
         assert (r["n_repeat_words"], r["n_dup_lines"]) == (len(covered), len(lines) - len(set(lines)))
         assert not (r["base_failed"] and r["kept"])
-    assert quality_rules.keep_good(docs).columns == docs.columns
+    good = quality_rules.keep_good(docs)
+    assert good.columns == docs.columns
+    assert {r["doc_id"] for r in good.collect()} == {r["doc_id"] for r in quality_rules.rate_quality(docs).collect() if r["kept"]}
 
 
 def test_line_dedup_keeps_first_occurrences(spark):
