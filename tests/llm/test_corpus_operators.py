@@ -226,6 +226,16 @@ def test_dedup_of_many_near_copies_read_in_small_batches(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_cuts_in_texts_that_are_worked_on_in_several_runs():
+    texts = [" ".join(f"w{i}x{j}" for j in range(60_000)) for i in range(4)] + [None, "a b c"]
+    spans = [[(i + 1) << 32 | 59_999] for i in range(4)] + [None, [1]]
+    left = line_dedup._cut(pa.array(texts), pa.array(spans, pa.list_(pa.int64()))).to_pylist()
+    for i in range(4):
+        words = texts[i].split()
+        assert left[i] == {"text": " ".join(words[: i + 1] + words[59_999:]), "lines": 1}
+    assert left[4:] == [{"text": None, "lines": 0}, {"text": "b c", "lines": 1}]
+
+
 def test_mix_follows_targets(spark):
     draw = random.Random(5)
     rows = [(i, "x " * draw.randint(0, 60), ["a", "b", "c", None][min(i % 7, 3)]) for i in range(4000)]
