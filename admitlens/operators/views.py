@@ -8,7 +8,7 @@ anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -23,19 +23,23 @@ from admitlens.operators.joins import DEFAULT_BROADCAST_ROWS
 SCHOOL_ATTRIBUTES = ["province", "type", "is_985", "is_211", "recruit_number", "rank"]
 
 
-def enrich_scores(scores: DataFrame, schools: DataFrame) -> DataFrame:
+def enrich_scores(scores: DataFrame, schools: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach school attributes and the school tier to every score row.
 
     A left join keeps scores whose school is unknown (their attributes are
     NULL, their tier regular).  ``schools`` should be a size-checked broadcast.
+    With ``by``, columns of both tables, each of their values has its own
+    schools; all views here keep these columns in front and their groups apart.
     """
     dim = schools.select(
+        *by,
         "school_id",
         F.col("school_name").alias("school_full_name"),
         *SCHOOL_ATTRIBUTES,
     )
-    joined = scores.join(dim, "school_id", "left")
+    joined = scores.join(dim, [*by, "school_id"], "left")
     return joined.select(
+        *by,
         *schemas.SCORE_COLUMN_NAMES,
         "school_full_name",
         *SCHOOL_ATTRIBUTES,
@@ -43,7 +47,7 @@ def enrich_scores(scores: DataFrame, schools: DataFrame) -> DataFrame:
     )
 
 
-def major_scores(scores: DataFrame, catalog: DataFrame) -> DataFrame:
+def major_scores(scores: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach the catalog category, matching code and trimmed name exactly."""
     dim = catalog.select(
         "code",
@@ -52,12 +56,12 @@ def major_scores(scores: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     # A catalog keyed by code has one row per (code, name) pair, so the join
     # cannot multiply score rows.
-    return scores.join(dim, ["code", "name"], "left").select(*schemas.SCORE_COLUMN_NAMES, "major_category")
+    return scores.join(dim, ["code", "name"], "left").select(*by, *schemas.SCORE_COLUMN_NAMES, "major_category")
 
 
-def school_scores_summary(scores: DataFrame, schools: DataFrame) -> DataFrame:
+def school_scores_summary(scores: DataFrame, schools: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean scores and row count per (school_id, school_name, year), then school attributes."""
-    agg = scores.groupBy("school_id", "school_name", "year").agg(
+    agg = scores.groupBy(*by, "school_id", "school_name", "year").agg(
         F.avg("total").alias("avg_total_score"),
         F.avg("politics").alias("avg_politics_score"),
         F.avg("english").alias("avg_english_score"),
@@ -65,26 +69,26 @@ def school_scores_summary(scores: DataFrame, schools: DataFrame) -> DataFrame:
         F.avg("special_two").alias("avg_special_two_score"),
         F.count(F.lit(1)).alias("major_count"),
     )
-    dim = schools.select("school_id", "province", "type", "is_985", "is_211", "rank")
-    return agg.join(dim, "school_id", "left").select(
-        "school_id", "school_name", "year",
+    dim = schools.select(*by, "school_id", "province", "type", "is_985", "is_211", "rank")
+    return agg.join(dim, [*by, "school_id"], "left").select(
+        *by, "school_id", "school_name", "year",
         "avg_total_score", "avg_politics_score", "avg_english_score",
         "avg_special_one_score", "avg_special_two_score", "major_count",
         "province", "type", "is_985", "is_211", "rank",
     )
 
 
-def major_avg_scores(scores: DataFrame) -> DataFrame:
+def major_avg_scores(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean total and row count per (code, name, year) as cleaned ('' is a value)."""
-    return scores.groupBy("code", "name", "year").agg(
+    return scores.groupBy(*by, "code", "name", "year").agg(
         F.avg("total").alias("avg_total_score"),
         F.count(F.lit(1)).alias("school_count"),
     )
 
 
-def elite_vs_normal(enriched: DataFrame) -> DataFrame:
+def elite_vs_normal(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean total and row count per (school tier, year); NULL year is a group."""
-    return enriched.groupBy("school_type", "year").agg(
+    return enriched.groupBy(*by, "school_type", "year").agg(
         F.avg("total").alias("avg_total_score"),
         F.count(F.lit(1)).alias("record_count"),
     )

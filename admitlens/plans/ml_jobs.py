@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from admitlens.ml import backtest, evaluation, features, recommend, scoring, training
+from admitlens.ml import backtest, evaluation, features, recommend, scoring, strength, training
 from admitlens.ml.store import ModelStore
 from admitlens.plans.context import Sources
 from admitlens.sources.store import workspace_dir
@@ -286,6 +286,11 @@ def recommend_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id.*", "probability", "band")
 
 
+def school_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical total of every school, evened out over the majors and years that it has on file."""
+    return strength.school_strength(Sources(spark, data_dir).scores)
+
+
 def backtest_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the score-line models on years they haven't seen, and of repeating the last known line."""
     src = Sources(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.operators import history, trends, views
+from admitlens.operators import backfill, history, likeness, trends, views
 from admitlens.operators.joins import bounded_broadcast
 from admitlens.plans.context import Sources
 from admitlens.sources.store import TableStore
@@ -122,3 +122,32 @@ def scores_as_crawled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawled score row with the school attributes that were valid when it was crawled."""
     src = Sources(spark, data_dir)
     return history.scores_as_crawled(src.score_rows, bounded_broadcast(history.school_periods(src.school_rows)))
+
+
+def similar_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listed school the ten schools with the most similar majors, and how their lines differ."""
+    src = Sources(spark, data_dir)
+    return likeness.similar_schools(likeness.latest_lines(src.scores).join(src.schools_dim, "school_id", "left_semi"))
+
+
+def backfill_views(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The four views of every full crawl on file, as they would have been published then.
+
+    Each view is written as one table with a folder per snapshot; a later run
+    writes all of it anew.  Returns the tier averages per snapshot and how they
+    were before, in the crawl before that.
+    """
+    store = store or TableStore(spark)
+    src = Sources(spark, data_dir)
+    by = ["snapshot"]
+    crawled = store.write_and_read("crawls", backfill.crawls(src.score_rows, src.school_rows))
+    scores = store.write_and_read("scores_by_crawl", backfill.scores_per_crawl(src.score_rows), partition_by=by)
+    schools = bounded_broadcast(backfill.schools_per_crawl(src.school_rows, crawled))
+    built = {
+        "school_scores_summary": views.school_scores_summary(scores, schools, by),
+        "major_scores": views.major_scores(scores, src.catalog_dim, by),
+        "major_avg_scores": views.major_avg_scores(scores, by),
+        "elite_vs_normal": views.elite_vs_normal(views.enrich_scores(scores, schools, by), by),
+    }
+    written = {name: store.write_and_read(f"{name}_by_crawl", view, partition_by=by) for name, view in built.items()}
+    return backfill.with_previous_average(written["elite_vs_normal"], crawled)
