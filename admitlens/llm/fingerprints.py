@@ -15,7 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admitlens.llm.tables import documents, materialize
@@ -122,45 +123,35 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of its edited form, which ends with the beginning of the next text.
 
     Texts follow one another by doc_id, NULL ids first and the first text after
-    the last; a NULL text is empty.  The id range is cut into slices that are
-    sorted and read through one by one; only the first and last text of a slice
-    meet texts of another task.
+    the last; rows that share an id follow one another by their packed text.  A
+    NULL text is empty.  Spark deals the texts to partitions by ranges of
+    doc_id, which are sorted and read through one by one; only the first and
+    last text of a partition meet texts of another one.
     """
     import zstandard
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    spark = docs.sparkSession
-    terms = spark.sparkContext.broadcast(lexicon(docs))
-    slices = -(-docs.count() // SLICE_DOCS)
-    bounds = docs.approxQuantile("doc_id", [k / slices for k in range(1, slices)], 0.2 / slices) if slices > 1 else []
-    limits = np.array(sorted(set(bounds)))
+    terms = docs.sparkSession.sparkContext.broadcast(lexicon(docs))
+    slices = max(1, -(-docs.count() // SLICE_DOCS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            ids = batch.column("doc_id")
-            at = np.searchsorted(limits, ids.fill_null(np.iinfo(np.int64).min).to_numpy(), side="right")
             texts = [squeeze.compress(x.encode()) for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(at), pa.array(texts, pa.binary())], ["doc_id", "slice", "packed"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor()
-        ids, texts, now, size, starts = [], [], None, 0, False
+        now = TaskContext.get().partitionId()
+        ids, texts, size, starts = [], [], 0, True
 
         def edge(first: bool) -> pa.RecordBatch:
-            k = 0 if first else -1
-            packed = zstandard.ZstdCompressor(level=1).compress(texts[k].encode())
-            row = dict.fromkeys(RESULT) | {"doc_id": ids[k], "slice": now, "is_first": first, "packed": packed}
+            packed = zstandard.ZstdCompressor(level=1).compress(texts[-1].encode())
+            row = dict.fromkeys(RESULT) | {"doc_id": ids[-1], "slice": now, "is_first": first, "packed": packed}
             return pa.RecordBatch.from_pylist([row], kinds)
 
         for batch in batches:
-            for doc_id, at, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if at != now:
-                    if texts:
-                        yield _compared(ids, texts, terms.value)
-                        yield edge(False)
-                    ids, texts, now, size = [], [], at, 0
-                    starts = True
+            for doc_id, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids.append(doc_id)
                 texts.append(expand.decompress(packed).decode())
                 size += len(texts[-1])
@@ -179,8 +170,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                        ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()),
                        ("near_next", pa.float64()), ("slice", pa.int64()), ("is_first", pa.bool_()), ("packed", pa.binary())])
 
-    sliced = docs.mapInArrow(pack, "doc_id long, slice long, packed binary").repartition(max(slices, 1), "slice")
-    rows = materialize(sliced.sortWithinPartitions("slice", "doc_id").mapInArrow(walk, SCHEMA), "fingerprints")
+    ranges = docs.mapInArrow(pack, "doc_id long, packed binary").repartitionByRange(slices, "doc_id")
+    rows = materialize(ranges.sortWithinPartitions("doc_id", "packed").mapInArrow(walk, SCHEMA), "fingerprints")
 
     def join_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor()
@@ -189,14 +180,14 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                 texts = [expand.decompress(x).decode() for x in (last, following)]
                 yield _compared([doc_id, None], texts, terms.value)
 
-    # Two rows per slice.
+    # Two rows per partition that has texts; the window orders their numbers alone.
     edges = rows.where("slice is not null")
-    heads = edges.where("is_first").select("slice", F.col("packed").alias("following"))
-    numbers = sorted(r["slice"] for r in heads.select("slice").collect())
-    after = dict(zip(numbers, numbers[1:] + numbers[:1], strict=True))
-    order = spark.createDataFrame([(a, b) for a, b in after.items()], "slice long, next long")
-    tails = edges.where("not is_first").join(order, "slice")
-    met = tails.join(heads.withColumnRenamed("slice", "next"), "next").select("doc_id", "packed", "following")
+    heads = edges.where("is_first").select(F.col("slice").alias("next"), F.col("packed").alias("following"))
+    numbers = edges.where("is_first").select("slice")
+    by_number = Window.orderBy("slice")
+    everything = by_number.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    order = numbers.select("slice", F.coalesce(F.lead("slice").over(by_number), F.first("slice").over(everything)).alias("next"))
+    met = edges.where("not is_first").join(order, "slice").join(heads, "next").select("doc_id", "packed", "following")
     return rows.where("slice is null").unionByName(met.mapInArrow(join_edges, SCHEMA)).select(*RESULT)
 
 

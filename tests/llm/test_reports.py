@@ -1,15 +1,19 @@
-"""License notices and repeated lines against plain counts."""
+"""License notices, repeated lines and fingerprints against plain computations."""
 
 from __future__ import annotations
 
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
+from admitlens.llm import fingerprints
 from admitlens.llm.line_report import line_dedup_report, repeated_lines
 from admitlens.llm.notices import find_notices, license_notices
+from admitlens.llm.words import split_words
 
 UPPER = {c: c + 32 for c in range(65, 91)}
 
@@ -85,3 +89,37 @@ def test_repeated_lines_of_all_documents(spark):
     got = {r.doc_id: (r.lines, r.repeated_lines) for r in line_dedup_report(spark, folder).collect()}
     want = repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
     assert got == want and any(n for _, n in got.values())
+
+
+def test_fingerprints_by_hand(spark):
+    """Each hash sums the mixed terms of its part of the lexicon, computed here with plain integers."""
+    full = (1 << 64) - 1
+
+    def spread(x: int) -> int:
+        x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & full
+        x = (x ^ x >> 27) * 0x94D049BB133111EB & full
+        return x ^ x >> 31
+
+    draw = random.Random(2)
+    words = [f"t{i}" for i in range(90)]
+    texts = [" ".join(draw.choices(words[: 9 * k], k=12 * k)) for k in range(1, 11)] + ["", "unseen words only"]
+    hashes = {w: int(split_words(pa.array([w])).hash[0]) for w in {w for t in texts for w in t.split()}}
+    known = sorted(hashes[w] for w in words[:60] if w in hashes)
+    got = fingerprints.fingerprint(pa.array(texts), np.array(known, np.uint64))
+    for text, prints in zip(texts, got, strict=True):
+        terms = {hashes[w] for w in text.split()}
+        terms = terms & set(known) or terms
+        for k in range(fingerprints.DRAWS):
+            offset = (2 * k + 1) * 0x9E3779B97F4A7C15 & full
+            for level in range(fingerprints.LEVELS):
+                part = [spread(t) for t in terms if spread(t + offset & full) < 1 << (63 - level)]
+                want = max(spread(sum(part) & full) >> 64 - 4 * fingerprints.HASH_CHARS, 1) if part else 0
+                assert int(prints[level, k]) == want
+
+
+def test_neighbours_across_ranges_and_of_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "SLICE_DOCS", 3)
+    docs = [(None, "first of all"), *[(i, f"text {i} " * i) for i in range(1, 30)], (7, None), (7, "again seven")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    runs = [sorted((str(r) for r in fingerprints.compare_with_next(frame.repartition(n)).collect())) for n in (1, 5)]
+    assert runs[0] == runs[1] and len(runs[0]) == len(docs)
