@@ -122,9 +122,12 @@ def duplicate_id_report(score_rows: DataFrame) -> DataFrame:
     """Ids with more than one raw row: rows, snapshots, distinct versions and school ids.
 
     A first aggregation collapses identical (id, snapshot, version, school)
-    combinations, so the distinct counts work on far fewer rows.
+    combinations, so the distinct counts work on far fewer rows.  A version is
+    known by 128 bits of hash, so its texts are never shuffled.
     """
-    version = F.struct(*[F.col(c) for c in schemas.SCORE_COLUMN_NAMES])
+    values = [F.col(c) for c in schemas.SCORE_COLUMN_NAMES]
+    missing = F.concat(*[v.isNull().cast("string") for v in values])  # hashing passes over NULLs
+    version = F.struct(F.xxhash64(missing, *values), F.xxhash64(F.lit(1), missing, *values))
     combos = score_rows.groupBy(
         F.trim("id").alias("id"), "snapshot", version.alias("version"),
         parse_int("school_id").alias("school_num"),

@@ -29,6 +29,8 @@ from admitlens.operators import merge
 from admitlens.sources import payloads
 from admitlens.streaming.versioned_state import BatchVersions
 
+# Keeps the record of every id on the executors' disks instead of in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PAYLOAD_SCHEMA = (
     "fetch_id bigint, school_id int, school_name string, request_year int, "
     "fetched_at timestamp, body string"
@@ -46,7 +48,12 @@ def winners(records: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, landing_dir: str, checkpoint_dir: str, changes_dir: str,
           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the ingestion stream over ``landing_dir``; returns the running query."""
+    """Start the ingestion stream over ``landing_dir``; returns the running query.
+
+    New streams keep their state in RocksDB; one started before with another
+    state store goes on with that.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
