@@ -27,6 +27,8 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Word encodings kept by a Python worker; the table starts anew beyond this many.
 KEPT_WORDS = 2_000_000
+# The tokenizer returns some hundred bytes for each token, so it gets this many words at a time.
+CALL_WORDS = 4096
 RUN_BYTES = 2 << 20
 
 
@@ -51,11 +53,15 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        word = np.fromiter(encoded.word_ids, np.int64, len(encoded.ids))
-        lengths = np.bincount(word, minlength=len(texts))
+        ids, counts = [], []
+        for first in range(0, len(texts), CALL_WORDS):
+            some = texts[first : first + CALL_WORDS]
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.uint32))
+            counts.append(np.bincount(np.fromiter(encoded.word_ids, np.int64, len(ids[-1])), minlength=len(some)))
+        lengths = np.concatenate(counts)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+        self.ids = np.concatenate([self.ids, *ids])
         merged = np.concatenate([self.hashes, hashes])
         order = np.argsort(merged, kind="stable")
         self.hashes = merged[order]
