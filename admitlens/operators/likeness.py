@@ -26,12 +26,14 @@ def similar_schools(lines: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame
     Likeness is the number of shared majors by the number that either has;
     equal ones are ordered by school id.  ``line_gap`` is the mean difference of
     the lines in shared majors, positive where the other school asks for more.
-    A major's schools are matched in the tasks that hold its lines and added up
-    per pair there, so a major that all schools offer doesn't fill one task.
+    Lines are dealt by school and matched with a broadcast of all lines, so pairs
+    are counted and ranked where they arise, and a major that all schools offer
+    doesn't fill one task.
     """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sized = lines.join(bounded_broadcast(lines.groupBy("school_id").agg(F.count("*").alias("majors"))), "school_id")
     other = bounded_broadcast(sized.select("code", *[F.col(c).alias(f"other_{c}") for c in ("school_id", "line", "majors")]))
-    pairs = sized.join(other, "code").where("school_id != other_school_id")
+    pairs = sized.repartition(tasks, "school_id").join(other, "code").where("school_id != other_school_id")
     shared = pairs.groupBy("school_id", "other_school_id").agg(
         F.count("*").alias("shared_majors"), F.avg(F.col("other_line") - F.col("line")).alias("line_gap"),
         F.first(F.col("majors") + F.col("other_majors")).alias("both"),
