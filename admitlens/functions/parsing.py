@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # A number is an optional sign, ASCII digits and an optional fraction.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# The integer part of a number, including its sign.
-INTEGER_PART_PATTERN = r"^[+-]?[0-9]+"
+# The same with its integer part, including the sign, as a group.
+WHOLE_NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
 
 # Flag text meaning "yes" in the crawled school list.
 YES = "是"
@@ -31,9 +31,8 @@ def parse_int(c: Column | str) -> Column:
     Empty text, ``'-'``, full-width digits, other text and values that do not
     fit an ``int`` all give NULL.
     """
-    t = F.trim(_col(c))
-    whole = F.regexp_extract(t, INTEGER_PART_PATTERN, 0)
-    return F.when(t.rlike(NUMBER_PATTERN), whole.try_cast("int"))
+    # Text that is no number gives '', which is no int either.
+    return F.regexp_extract(F.trim(_col(c)), WHOLE_NUMBER_PATTERN, 1).try_cast("int")
 
 
 def parse_int_or(c: Column | str, default: int) -> Column:

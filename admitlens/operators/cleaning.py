@@ -20,7 +20,7 @@ from admitlens.functions.parsing import (
     yes_flag,
 )
 from admitlens.functions.rules import UNCATEGORISED
-from admitlens.operators.joins import latest_per_key
+from admitlens.operators.joins import latest_per_key, latest_wide_per_key
 
 # Defaults of the clean school dimension.
 DEFAULT_RECRUIT_NUMBER = 0
@@ -86,7 +86,7 @@ def score_values(raw: DataFrame, zero_defaults: bool, trim_to_empty: bool) -> Da
 def dedupe_scores(raw: DataFrame) -> DataFrame:
     """One raw row per trimmed id: the row with the greatest ingest_seq."""
     keyed = raw.withColumn("id", F.trim("id"))
-    return latest_per_key(keyed, ["id"], "ingest_seq")
+    return latest_wide_per_key(keyed, ["id"], "ingest_seq")
 
 
 def clean_scores(raw: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimensions up to this many rows are broadcast; larger ones are shuffled.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Marks for repeated keys: at most so many words of 64 bits, whatever the number of rows.
+MARK_WORDS = 1 << 20
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
@@ -42,3 +44,27 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
+
+
+def split_repeated(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key occurs once, all other rows), without shuffling anything but hashes of the keys.
+
+    Repeated keys are marked in a broadcast bitmap of fixed size.  A key that
+    occurs once may share its mark with a repeated one; its row is then among
+    the others, so the others still need whatever repeated keys need.
+    """
+    def word(code: Column) -> Column:
+        return F.shiftrightunsigned(code, 6).bitwiseAND(F.lit(MARK_WORDS - 1))
+
+    code = F.xxhash64(*keys)
+    repeated = df.groupBy(code.alias("_code")).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    bit = F.expr("shiftleft(1L, cast(_code & 63 as int))")
+    marks = F.broadcast(repeated.groupBy(word(F.col("_code")).alias("_word")).agg(F.bit_or(bit).alias("_marks")))
+    marked = (word(code) == F.col("_word")) & (F.getbit("_marks", code.bitwiseAND(F.lit(63)).cast("int")) == 1)
+    return df.join(marks, marked, "left_anti"), df.join(marks, marked, "left_semi")
+
+
+def latest_wide_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``latest_per_key`` for wide rows whose keys seldom repeat: only rows of repeated keys are sorted and shuffled."""
+    once, others = split_repeated(df, keys)
+    return once.unionByName(latest_per_key(others, keys, order))
