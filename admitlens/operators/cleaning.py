@@ -20,7 +20,7 @@ from admitlens.functions.parsing import (
     yes_flag,
 )
 from admitlens.functions.rules import UNCATEGORISED
-from admitlens.operators.joins import latest_per_key, latest_wide_per_key
+from admitlens.operators.joins import latest_per_key, latest_wide_per_key, split_repeated
 
 # Defaults of the clean school dimension.
 DEFAULT_RECRUIT_NUMBER = 0
@@ -106,12 +106,14 @@ def score_rejects(raw: DataFrame) -> DataFrame:
     'invalid_total' when the total is missing or not above 0.
     Returns the raw columns with the id trimmed, plus ``reason``.
 
-    The latest order per id is aggregated first (partial aggregation) and
-    joined back, so an id with very many rows is never sorted in one task.
+    Only rows of repeated ids can be superseded.  The latest order of those ids
+    is aggregated first (partial aggregation) and joined back, so an id with
+    very many rows is never sorted in one task.
     """
-    keyed = raw.withColumn("id", F.trim("id"))
-    latest = keyed.groupBy("id").agg(F.max("ingest_seq").alias("_latest"))
-    tagged = keyed.join(latest, keyed["id"].eqNullSafe(latest["id"])).drop(latest["id"])
+    once, others = split_repeated(raw.withColumn("id", F.trim("id")), ["id"])
+    latest = others.groupBy("id").agg(F.max("ingest_seq").alias("_latest"))
+    tagged = others.join(latest, others["id"].eqNullSafe(latest["id"])).drop(latest["id"])
+    tagged = tagged.unionByName(once.withColumn("_latest", F.col("ingest_seq")))
     total = parse_int("total")
     reason = (
         F.when(F.col("ingest_seq") < F.col("_latest"), F.lit("superseded"))

@@ -246,6 +246,32 @@ def test_roc_matches_brute_force(spark):
     assert len(got) == len(points) - 1 + 2
 
 
+def test_cleaning_sorts_only_rows_of_repeated_ids(spark):
+    """Records whose id occurs once reach the result without a sort or a shuffle of their texts."""
+    rows = [{"id": f"r{i % 90}" if i % 7 else None, "total": str(i + 1), "note": "n"} for i in range(100)]
+    raw = _raw_scores(spark, rows)
+    last = {r["id"]: int(r["total"]) for r in rows}
+    clean = cleaning.clean_scores(raw)
+    assert {r.id: r.total for r in clean.collect()} == last
+    assert clean.count() == len(last)
+    branches = clean._jdf.queryExecution().optimizedPlan().toString().split("Window")
+    assert "LeftAnti" in branches[0]
+    rejects = cleaning.score_rejects(raw).collect()
+    assert len(rejects) == len(rows) - len(last)
+    assert {r.reason for r in rejects} == {"superseded"}
+
+
+def test_split_repeated_sends_every_row_one_way(spark):
+    from admitlens.operators.joins import split_repeated
+
+    df = spark.range(3000).select(F.when(F.col("id") > 9, F.col("id") % 2000).alias("key"), "id")
+    once, others = (x.collect() for x in split_repeated(df, ["key"]))
+    assert sorted(r.id for r in once + others) == list(range(3000))
+    seen = [r.key for r in once]
+    assert len(seen) == len(set(seen)) and not set(seen) & {r.key for r in others}
+    assert {r.id for r in others} >= {*range(1000), *range(2010, 3000)}
+
+
 def test_enrich_plan_broadcasts_and_has_no_python(spark):
     scores = _raw_scores(spark, [{"id": "a", "school_id": "1", "total": "300"}])
     schools = spark.createDataFrame([Row(school_id=1, school_name="S", province="P", type="T", is_985=1,
