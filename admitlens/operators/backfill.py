@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from admitlens import schemas
 from admitlens.operators.cleaning import DEFAULT_RANK, DEFAULT_RECRUIT_NUMBER, school_values, score_values
-from admitlens.operators.joins import latest_per_key
+from admitlens.operators.joins import latest_per_key, latest_wide_per_key
 from admitlens.sources.snapshots import KIND_SCHOOLS, KIND_SCORES, SNAPSHOT_PATTERNS, snapshot_stamp
 
 
@@ -34,7 +34,7 @@ def crawls(score_rows: DataFrame, school_rows: DataFrame) -> DataFrame:
 def scores_per_crawl(score_rows: DataFrame) -> DataFrame:
     """Clean score rows of every full snapshot, with their ``snapshot``."""
     full = score_rows.where(F.col("snapshot").rlike(SNAPSHOT_PATTERNS[KIND_SCORES])).withColumn("id", F.trim("id"))
-    typed = score_values(latest_per_key(full, ["snapshot", "id"], "ingest_seq"), zero_defaults=True, trim_to_empty=True)
+    typed = score_values(latest_wide_per_key(full, ["snapshot", "id"], "ingest_seq"), zero_defaults=True, trim_to_empty=True)
     return typed.where(F.col("total") > 0).select("snapshot", *schemas.SCORE_COLUMN_NAMES)
 
 
