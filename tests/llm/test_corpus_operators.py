@@ -301,6 +301,23 @@ def test_language_model_counts_and_scores(docs):
     assert better > 0.8 * len(rows)
 
 
+def test_language_model_estimates_every_pair(monkeypatch, docs):
+    """Scores don't depend on which words and pairs count as frequent, and use the pairs that aren't."""
+
+    def scores() -> dict:
+        return {r["doc_id"]: (r["score"], r["base_score"], r["n_tokens"], r["n_known"])
+                for r in language_model.score_documents(docs).collect()}
+
+    expected = scores()
+    for words, pairs in ((0.002, 0.001), (2.0, 2.0)):
+        monkeypatch.setattr(language_model, "WORD_SHARE", words)
+        monkeypatch.setattr(language_model, "PAIR_SHARE", pairs)
+        monkeypatch.setattr(language_model, "PARTITION_ROWS", 3000)
+        found = scores()
+        assert found.keys() == expected.keys()
+        assert all(found[i] == pytest.approx(expected[i]) for i in expected)
+
+
 def test_fingerprints_of_equal_edited_and_next_texts(monkeypatch, docs):
     monkeypatch.setattr(fingerprints, "SLICE_DOCS", 11)
     rows = corpus()
