@@ -11,9 +11,11 @@ running total at the end of the previous partition: the same offset.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def roc_curve(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     """(threshold, fpr, tpr, auc) from (score, label) rows, label 1 positive.
 
@@ -26,9 +28,11 @@ def roc_curve(scored: DataFrame, partitions: int | None = None) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") != 1).alias("neg"),
     )
+    # Offsets, curve and area all read these counts: kept, so that the rows are scored once
+    # and every reader sees the same partitions.
     ranged = per_score.repartitionByRange(partitions, F.col("score").desc()).withColumn(
         "_part", F.spark_partition_id()
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     totals = ranged.groupBy("_part").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     # One row per partition: offsets are running sums over at most ``partitions`` rows.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

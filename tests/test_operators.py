@@ -246,6 +246,20 @@ def test_roc_matches_brute_force(spark):
     assert len(got) == len(points) - 1 + 2
 
 
+def test_roc_scores_every_row_once(spark):
+    """Curve, offsets and area share one pass over the scored rows."""
+    scored_rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        scored_rows.add(1)
+        return i % 50 / 50
+
+    scored = spark.range(1000).select(score("id").alias("score"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    assert len(evaluation.roc_curve(scored, partitions=3).collect()) == 52
+    assert scored_rows.value == 1000
+
+
 def test_cleaning_sorts_only_rows_of_repeated_ids(spark):
     """Records whose id occurs once reach the result without a sort or a shuffle of their texts."""
     rows = [{"id": f"r{i % 90}" if i % 7 else None, "total": str(i + 1), "note": "n"} for i in range(100)]
