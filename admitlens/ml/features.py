@@ -24,6 +24,10 @@ from admitlens.operators.joins import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
+# Means are three narrow columns for each pair of school and major, about 100 bytes in memory.
+# So many are still broadcast; joining more of them shuffles every record.
+MOST_MEANS_BROADCAST = 2_000_000
+
 SCORE_LINE = "score_line"
 ADMISSION = "admission"
 
@@ -70,7 +74,8 @@ def group_means(scores: DataFrame) -> DataFrame:
     their number passes the size check, so no group's records meet in one task.
     """
     keyed = scores.select("school_id", empty_as_null("code").alias("code"), "total").dropna(subset=["school_id", "code"])
-    return bounded_broadcast(keyed.groupBy("school_id", "code").agg(F.avg("total").alias("group_mean")))
+    means = keyed.groupBy("school_id", "code").agg(F.avg("total").alias("group_mean"))
+    return bounded_broadcast(means, MOST_MEANS_BROADCAST)
 
 
 def with_admitted(rows: DataFrame, means: DataFrame) -> DataFrame:

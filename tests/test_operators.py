@@ -330,3 +330,17 @@ def test_admission_label_of_a_record_without_id(spark):
     labelled = features.admission_candidates(rows, features.group_means(rows))
     assert {r["id"]: r["admitted"] for r in labelled.collect()} == {None: 1, "a": 0, "b": 0}
     assert labelled.count() == 3
+
+
+def test_group_means_of_many_majors_are_broadcast(spark):
+    """More pairs of school and major than a dimension has rows don't make every record move."""
+    from admitlens.operators.joins import DEFAULT_BROADCAST_ROWS
+
+    pairs = DEFAULT_BROADCAST_ROWS + 1000
+    scores = spark.range(pairs).select(
+        (F.col("id") % 1000).cast("int").alias("school_id"), F.col("id").cast("string").alias("code"),
+        F.lit(300).alias("total"),
+    )
+    means = features.group_means(scores)
+    assert "strategy=broadcast" in means._jdf.queryExecution().analyzed().toString()
+    assert means.count() == pairs
