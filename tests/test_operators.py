@@ -344,3 +344,25 @@ def test_group_means_of_many_majors_are_broadcast(spark):
     means = features.group_means(scores)
     assert "strategy=broadcast" in means._jdf.queryExecution().analyzed().toString()
     assert means.count() == pairs
+
+
+def _score_facts(spark, rows):
+    kinds = ", ".join(f"{n} {t}" for n, t in schemas.SCORE_COLUMNS)
+    return spark.createDataFrame(
+        [tuple({"id": i, "school_id": s, "total": t}.get(n) for n in schemas.SCORE_COLUMN_NAMES) for i, s, t in rows], kinds
+    )
+
+
+def _passes_unshuffled(df) -> bool:
+    """Whether the first branch of ``df`` only drops marked rows: no shuffle but those of the marks."""
+    branch = df._jdf.queryExecution().optimizedPlan().toString().split("FullOuter")[0].split("LeftSemi")[0]
+    return "LeftAnti" in branch and "getbit" in branch
+
+
+def test_large_batch_shuffles_only_records_it_may_hold(spark):
+    current = _score_facts(spark, [(None, 1, 300), *((f"r{i}", i, 300 + i) for i in range(50))])
+    batch = _score_facts(spark, [(None, 9, 400), ("r3", 9, 410), ("new", 8, 420)])
+    merged = merge.merge_scores(current, batch, max_broadcast_rows=0)
+    want = {None: (1, 400), **{f"r{i}": (i, 300 + i) for i in range(50)}, "r3": (3, 410), "new": (8, 420)}
+    assert _passes_unshuffled(merged)
+    assert merged.count() == len(want) and {r.id: (r.school_id, r.total) for r in merged.collect()} == want
