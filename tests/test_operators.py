@@ -366,3 +366,13 @@ def test_large_batch_shuffles_only_records_it_may_hold(spark):
     want = {None: (1, 400), **{f"r{i}": (i, 300 + i) for i in range(50)}, "r3": (3, 410), "new": (8, 420)}
     assert _passes_unshuffled(merged)
     assert merged.count() == len(want) and {r.id: (r.school_id, r.total) for r in merged.collect()} == want
+
+
+def test_score_store_shuffles_only_rows_of_repeated_ids(spark):
+    rows = [{"id": f" r{i % 90}" if i % 7 else None, "school_id": str(i), "total": str(i + 1)} for i in range(100)]
+    store = merge.upsert_scores(merge.empty_score_store(spark), _raw_scores(spark, rows))
+    ids = [r["id"] and r["id"].strip() for r in rows]
+    last = {k: i for i, k in enumerate(ids)}
+    want = {k: (ids.index(k), i + 1) for k, i in last.items()}
+    assert store.count() == len(want) and {r.id: (r.school_id, r.total) for r in store.collect()} == want
+    assert "getbit" in store._jdf.queryExecution().optimizedPlan().toString()
