@@ -368,6 +368,17 @@ def test_large_batch_shuffles_only_records_it_may_hold(spark):
     assert merged.count() == len(want) and {r.id: (r.school_id, r.total) for r in merged.collect()} == want
 
 
+def test_many_changes_shuffle_only_records_they_may_replace(spark):
+    current = _score_facts(spark, [(None, 1, 300), *((f"r{i}", i, 300 + i) for i in range(50))])
+    batch = _score_facts(spark, [(None, 9, 400), ("r3", 3, 303), ("r4", 9, 410), ("new", 8, 420)])
+    changes = merge.changed_records(current, batch, max_broadcast_rows=0)
+    assert {r.id: (r.school_id, r.total, r.old and r.old.total) for r in changes.collect()} == {
+        None: (1, 400, 300), "r4": (4, 410, 304), "new": (8, 420, None)}
+    kept = merge.keep_others(current, changes, max_broadcast_rows=0)
+    assert _passes_unshuffled(kept)
+    assert sorted(r.id for r in kept.collect()) == sorted(f"r{i}" for i in range(50) if i != 4)
+
+
 def test_score_store_shuffles_only_rows_of_repeated_ids(spark):
     rows = [{"id": f" r{i % 90}" if i % 7 else None, "school_id": str(i), "total": str(i + 1)} for i in range(100)]
     store = merge.upsert_scores(merge.empty_score_store(spark), _raw_scores(spark, rows))
