@@ -387,3 +387,15 @@ def test_score_store_shuffles_only_rows_of_repeated_ids(spark):
     want = {k: (ids.index(k), i + 1) for k, i in last.items()}
     assert store.count() == len(want) and {r.id: (r.school_id, r.total) for r in store.collect()} == want
     assert "getbit" in store._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_daily_merge_compares_only_fetched_records(spark):
+    import datetime
+
+    current = _score_facts(spark, [(None, 1, 300), *((f"r{i}", i, 300 + i) for i in range(50))])
+    winners = _score_facts(spark, [("r3", 9, 303), ("r4", 9, 410), ("new", 8, 420)]).withColumns(
+        {"fetch_date": F.lit(datetime.date(2024, 5, 1)), "accepted": F.lit(True)})
+    counts, last = merge.merge_by_day(current, winners)
+    assert [tuple(r)[1:] for r in counts.collect()] == [(1, 1, 1, 0)]
+    assert {r.id: (r.school_id, r.total) for r in last.collect()} == {"r3": (3, 303), "r4": (4, 410), "new": (8, 420)}
+    assert "getbit" in last._jdf.queryExecution().optimizedPlan().toString()
