@@ -22,6 +22,9 @@ MODEL_SEED = 42
 # Candidate order also breaks metric ties.
 REGRESSORS = ("linear", "forest", "gbt")
 CLASSIFIERS = ("logistic", "forest", "gbt")
+# Every fit keeps its own copies of the training rows, about 200 bytes a row.  Up to so many rows all
+# fits run together; with more they run one at a time, so these copies don't push each other to disk.
+MOST_ROWS_TOGETHER = 1_000_000
 
 
 def feature_columns(task: str) -> list[str]:
@@ -112,8 +115,9 @@ def fit_task(train: DataFrame, test: DataFrame, task: str, targets: list[str]) -
 
     The targets of a task share their input rows and features, so the feature
     stages are fitted once on the training rows and the transformed vectors
-    are shared.  The (target, candidate) fits are independent, so their Spark
-    jobs are submitted from parallel threads and share the executors.
+    are shared.  The (target, candidate) fits are independent: on up to
+    ``MOST_ROWS_TOGETHER`` training rows their Spark jobs are submitted from
+    parallel threads and share the executors.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -134,7 +138,8 @@ def fit_task(train: DataFrame, test: DataFrame, task: str, targets: list[str]) -
 
     jobs = [(t, n) for t in targets for n in (REGRESSORS if kind_of(t) == "regression" else CLASSIFIERS)]
     try:
-        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        together = len(jobs) if train_x.count() <= MOST_ROWS_TOGETHER else 1
+        with ThreadPoolExecutor(max_workers=together) as pool:
             done = list(pool.map(run, jobs))
     finally:
         train_x.unpersist()

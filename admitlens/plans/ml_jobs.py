@@ -118,8 +118,10 @@ def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]],
         targets_by_task.setdefault(task, []).append(target)
     def train_task(item: tuple[str, list[str]]) -> list[tuple]:
         task, targets = item
-        rows = training.prepare(features.with_split(rows_by_task[task], task), task).withColumns(
-            {t: F.col(t).cast("double") for t in targets}
+        inputs = features.SCORE_LINE_FEATURES if task == features.SCORE_LINE else features.ADMISSION_FEATURES
+        labels = {t: F.col(t).cast("double") for t in targets}
+        rows = training.prepare(features.with_split(rows_by_task[task], task), task).withColumns(labels).select(
+            "split", *inputs, *targets
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             train = rows.where(F.col("split") == "train")
@@ -139,8 +141,7 @@ def _train(spark: SparkSession, data_dir: str, slots: list[tuple[str, str]],
             store.save(task, target, winner.model, {
                 "model_name": winner.name, "metric_name": metric_name, "metric": winner.metric,
                 "features": training.feature_columns(task), "target": target,
-                "raw_features": features.SCORE_LINE_FEATURES if task == features.SCORE_LINE
-                else features.ADMISSION_FEATURES,
+                "raw_features": inputs,
             })
             for i, c in enumerate(fitted):
                 log.info("%s/%s %s %s=%.4f", task, target, c.name, metric_name, c.metric)

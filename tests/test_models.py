@@ -131,3 +131,31 @@ def test_saved_model_versions(spark, tmp_path):
     assert store.load("task", "target")[1]["model_name"] == "first"
     store.save("task", "target", PipelineModel(stages=[]), {"model_name": "second"})
     assert store.load("task", "target")[1]["model_name"] == "second"
+
+
+def test_fits_on_many_rows_run_one_at_a_time(spark, monkeypatch):
+    running, together = [], []
+
+    class Watched:
+        def __init__(self, estimator):
+            self.estimator = estimator
+
+        def fit(self, rows):
+            running.append(self)
+            together.append(len(running))
+            try:
+                return self.estimator.fit(rows)
+            finally:
+                running.remove(self)
+
+    build = training.regressor
+    monkeypatch.setattr(training, "regressor", lambda name, label: Watched(build(name, label)))
+    monkeypatch.setattr(training, "MOST_ROWS_TOGETHER", 39)
+    rows = spark.range(40).selectExpr(
+        "double(id % 7) applicants", "double(id % 2) is_985", "double(id % 3) is_211", "string(id % 4) type",
+        "string(id % 5) code", "string(id % 6) province", "double(id) rank", "double(2020 + id % 4) year",
+        "double(300 + id) min_score",
+    )
+    fitted = training.fit_task(rows, rows, features.SCORE_LINE, ["min_score"])["min_score"]
+    assert [c.name for c in fitted] == list(training.REGRESSORS)
+    assert together == [1, 1, 1]
